@@ -202,9 +202,8 @@ _FIELDS = ("trans_date_trans_time, cc_num, merchant, category, amt, first, last,
            "state, zip, lat, long, city_pop, job, dob, trans_num, unix_time, merch_lat, merch_long, is_fraud")
 
 FIRST_PER_KEY = (
-    "SELECT trans_num, arg_min(src_file, (src_file, row_idx)) AS src_file, "
-    "arg_min(row_idx, (src_file, row_idx)) AS row_idx, arg_min(amt, (src_file, row_idx, amt IS NULL, amt)) AS amt "
-    f"FROM txn_landing WHERE NOT {_missing('trans_num')} GROUP BY trans_num"
+    f"SELECT trans_num, src_file, row_idx, amt FROM txn_landing WHERE NOT {_missing('trans_num')} "
+    "QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY src_file, row_idx, amt IS NULL, amt) = 1"
 )
 NEW_KEYS_ONLY = (
     f"SELECT src_file, row_idx, trans_num FROM txn_landing l WHERE NOT {_missing('trans_num')} "
