@@ -329,3 +329,209 @@ ORACLE_SQL = {
     "late_arrivals_by_file": LATE_ARRIVALS_BY_FILE,
     "resent_key_conflicts": RESENT_KEY_CONFLICTS,
 }
+
+
+# Typed conversion of raw fields, following the stored column spec ------------------
+
+def _limit(raw: str) -> str:
+    """The VARCHAR length limit of a raw field, read from the spec (none: no limit)."""
+    return (f"COALESCE((SELECT MAX(max_length) FROM field_spec WHERE csv_header = '{raw}'), "
+            "2147483647)")
+
+
+def _convert(raw: str, stored_type: str, max_length) -> str:
+    """SQL for one raw field converted to its stored type; NULL when missing or invalid."""
+    from .operators.conform import spark_type
+
+    st = spark_type(stored_type)
+    t = _trim(raw)
+    present = f"NOT {_missing(raw)}"
+    if st == "string":
+        return f"(CASE WHEN {present} AND length({raw}) <= {_limit(raw)} THEN {raw} END)"
+    if st in ("bigint", "int"):
+        target = "BIGINT" if st == "bigint" else "INTEGER"
+        return f"(CASE WHEN {present} AND regexp_matches({t}, '^[+-]?[0-9]+$') THEN TRY_CAST({t} AS {target}) END)"
+    if st.startswith("decimal"):
+        return f"(CASE WHEN {present} AND regexp_matches({t}, '{_NUMERAL}') THEN TRY_CAST({t} AS {st.upper()}) END)"
+    if st == "timestamp_ntz":
+        return f"(CASE WHEN {present} THEN {_timestamp(raw)} END)"
+    if st == "date":
+        return f"(CASE WHEN {present} AND regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST({t} AS DATE) END)"
+    raise ValueError(st)
+
+
+def _file_rules():
+    from .operators.conform import default_field_spec, file_fields
+
+    return file_fields(default_field_spec())
+
+
+def _typed_columns() -> str:
+    """Converted stored columns and the sorted list of invalid field names."""
+    rules = _file_rules()
+    cols = [f"{_convert(r.csv_header, r.stored_type, r.max_length)} AS {r.column_name}" for r in rules]
+    flags = ", ".join(
+        f"CASE WHEN NOT {_missing(r.csv_header)} AND {_convert(r.csv_header, r.stored_type, r.max_length)} IS NULL "
+        f"THEN '{r.column_name}' END" for r in rules)
+    cols.append(f"list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS problems")
+    return ", ".join(cols)
+
+
+_STORED = ("trans_date_trans_time, cc_num, merchant, category, amt, first_name, last_name, gender, street, city, "
+           "state, zip, lat, long, city_pop, job, dob, trans_num, unix_time, merch_lat, merch_long, is_fraud")
+_RULES = f"({_RULE_AMT} OR {_RULE_CARD} OR {_RULE_CAT})"
+_OFFSETS = (
+    "offs AS (SELECT src_file, COALESCE(SUM(MAX(row_idx) + 1) OVER (ORDER BY src_file ROWS BETWEEN "
+    "UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off FROM txn_landing GROUP BY src_file)"
+)
+
+TYPED_LANDING = f"SELECT src_file, row_idx, {_typed_columns()} FROM txn_landing"
+
+AUDIT_AND_LOAD = (
+    f"WITH typed AS (SELECT src_file, row_idx, {_high()} AS high_value_risk, {_typed_columns()} "
+    f"FROM txn_landing WHERE NOT {_RULES}), "
+    "firsts AS (SELECT * FROM typed WHERE trans_num IS NOT NULL AND len(problems) = 0 "
+    "QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY src_file, row_idx) = 1), "
+    f"{_OFFSETS} "
+    "SELECT ((SELECT MAX(index) FROM txn_history) + 1 + off + row_idx)::BIGINT AS index, "
+    f"{_STORED}, high_value_risk::INT AS high_value_risk FROM firsts JOIN offs USING (src_file) "
+    "WHERE NOT EXISTS (SELECT 1 FROM txn_history h WHERE h.trans_num = firsts.trans_num)"
+)
+
+_COPY_FIRST = (
+    f"SELECT * FROM txn_landing QUALIFY row_number() OVER (PARTITION BY {_FIELDS} ORDER BY src_file, row_idx) = 1"
+)
+FULL_REFRESH_LOAD = (
+    f"WITH typed AS (SELECT src_file, row_idx, {_high()} AS high_value_risk, {_typed_columns()} "
+    f"FROM ({_COPY_FIRST}) c), "
+    "firsts AS (SELECT * FROM typed WHERE trans_num IS NOT NULL AND len(problems) = 0 "
+    "QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY src_file, row_idx) = 1), "
+    f"{_OFFSETS} "
+    "SELECT (1 + off + row_idx)::BIGINT AS index, "
+    + _STORED.replace("trans_date_trans_time,", "date_trunc('second', trans_date_trans_time) AS trans_date_trans_time,", 1)
+    + ", high_value_risk::INT AS high_value_risk FROM firsts JOIN offs USING (src_file)"
+)
+
+LOAD_RECONCILIATION = (
+    f"WITH typed AS (SELECT src_file, row_idx, {_RULES} AS rejected, {_typed_columns()} FROM txn_landing), "
+    "staged AS (SELECT src_file, row_idx, trans_num, CASE WHEN rejected THEN 'rejected' "
+    "WHEN trans_num IS NULL OR len(problems) > 0 THEN 'invalid' END AS stage FROM typed), "
+    "later AS (SELECT src_file, row_idx, CASE WHEN EXISTS (SELECT 1 FROM txn_history h WHERE h.trans_num = s.trans_num) "
+    "THEN 'already_stored' WHEN row_number() OVER (PARTITION BY trans_num ORDER BY src_file, row_idx) > 1 "
+    "THEN 'repeated_in_batch' ELSE 'inserted' END AS outcome FROM staged s WHERE stage IS NULL) "
+    "SELECT outcome, COUNT(*)::BIGINT AS rows FROM (SELECT stage AS outcome FROM staged WHERE stage IS NOT NULL "
+    "UNION ALL SELECT outcome FROM later) GROUP BY outcome"
+)
+
+SEQUENTIAL_FILE_LOADS = (
+    f"WITH typed AS (SELECT src_file, row_idx, {_RULES} AS rejected, {_typed_columns()} FROM txn_landing), "
+    "valid AS (SELECT src_file, trans_num FROM typed WHERE NOT rejected AND trans_num IS NOT NULL "
+    "AND len(problems) = 0), "
+    "first_file AS (SELECT trans_num, MIN(src_file) AS src_file FROM valid v WHERE NOT EXISTS "
+    "(SELECT 1 FROM txn_history h WHERE h.trans_num = v.trans_num) GROUP BY trans_num), "
+    "ins AS (SELECT src_file, COUNT(*) AS inserted FROM first_file GROUP BY src_file) "
+    "SELECT t.src_file, COUNT(*)::BIGINT AS offered, COUNT(*) FILTER (WHERE rejected)::BIGINT AS rejected, "
+    "COUNT(*) FILTER (WHERE NOT rejected AND (trans_num IS NULL OR len(problems) > 0))::BIGINT AS held_back, "
+    "COALESCE(MAX(ins.inserted), 0)::BIGINT AS inserted FROM typed t LEFT JOIN ins USING (src_file) GROUP BY t.src_file"
+)
+
+
+def _schema_gate() -> str:
+    parts = []
+    for r in _file_rules():
+        raw = r.csv_header
+        if r.stored_type == "VARCHAR":
+            cond = f"NOT {_missing(raw)} AND length({raw}) > {_limit(raw)}"
+            parts.append(f"SELECT '{raw}' AS column, 'too_long' AS problem, COUNT(*) FILTER (WHERE {cond})::BIGINT AS rows FROM txn_landing")
+        elif r.stored_type != "VARCHAR":
+            cond = f"NOT {_missing(raw)} AND {_convert(raw, r.stored_type, r.max_length)} IS NULL"
+            parts.append(f"SELECT '{raw}' AS column, 'uncastable' AS problem, COUNT(*) FILTER (WHERE {cond})::BIGINT AS rows FROM txn_landing")
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE rows > 0"
+
+
+SCHEMA_GATE = _schema_gate()
+
+
+def _column_profile() -> str:
+    parts = []
+    for f in _FIELDS.split(", "):
+        here = f"{f} IS NOT NULL AND {f} NOT IN {_TOKENS}"
+        t = _trim(f)
+        is_int = f"regexp_matches({t}, '^[+-]?[0-9]+$') AND TRY_CAST({t} AS BIGINT) IS NOT NULL"
+        is_num = f"regexp_matches({t}, '{_NUMERAL}')"
+        parts.append(
+            f"SELECT '{f}' AS column_name, COUNT(*) FILTER (WHERE {here}) AS n, "
+            f"COUNT(*) FILTER (WHERE {here} AND {is_int}) AS i, COUNT(*) FILTER (WHERE {here} AND {is_num}) AS m "
+            "FROM txn_landing")
+    return (
+        "SELECT column_name, CASE WHEN n = 0 THEN 'float' WHEN i = n THEN 'integer' WHEN m = n THEN 'float' "
+        "ELSE 'string' END AS inferred_type, n::BIGINT AS non_null FROM (" + " UNION ALL ".join(parts) + ")"
+    )
+
+
+COLUMN_PROFILE = _column_profile()
+
+_STORED_TYPES = (
+    ("index", "BIGINT"), ("trans_date_trans_time", "TIMESTAMP_NTZ"), ("cc_num", "BIGINT"),
+    ("merchant", "STRING"), ("category", "STRING"), ("amt", "DECIMAL(10,2)"), ("first_name", "STRING"),
+    ("last_name", "STRING"), ("gender", "STRING"), ("street", "STRING"), ("city", "STRING"),
+    ("state", "STRING"), ("zip", "INT"), ("lat", "DECIMAL(10,6)"), ("long", "DECIMAL(10,6)"),
+    ("city_pop", "INT"), ("job", "STRING"), ("dob", "DATE"), ("trans_num", "STRING"),
+    ("unix_time", "BIGINT"), ("merch_lat", "DECIMAL(10,6)"), ("merch_long", "DECIMAL(10,6)"),
+    ("is_fraud", "INT"), ("high_value_risk", "INT"),
+)
+STORED_COLUMN_PROFILE = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, COUNT({c})::BIGINT AS non_null FROM txn_history"
+    for c, t in _STORED_TYPES
+)
+
+MONTH_PARTITIONED_STORE = (
+    "SELECT *, date_trunc('month', trans_date_trans_time)::DATE AS txn_month FROM txn_history "
+    "WHERE trans_date_trans_time >= TIMESTAMP '2024-03-01 00:00:00' "
+    "AND trans_date_trans_time < TIMESTAMP '2024-06-01 00:00:00'"
+)
+
+_FMT_RANK = "row_number() OVER (PARTITION BY section ORDER BY loss DESC NULLS FIRST, g ASC NULLS FIRST)"
+EXECUTIVE_DIGEST = (
+    f"WITH c AS ({_breakdown('category AS g', rate=False)}), h AS ({_breakdown(f'{_HOUR} AS g', rate=False)}), "
+    "s AS (SELECT 'category' AS section, g, NULL::INT AS hr, total_transactions AS n, total_fraud_cases AS k, "
+    "total_stolen_amount AS loss FROM c UNION ALL SELECT 'hour', NULL, g, total_transactions, total_fraud_cases, "
+    "total_stolen_amount FROM h), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY section ORDER BY loss DESC NULLS FIRST, hr ASC NULLS FIRST, "
+    "g ASC NULLS FIRST) AS rank FROM s) "
+    "SELECT section, rank::INT AS rank, CASE WHEN section = 'hour' THEN CASE WHEN hr IS NOT NULL THEN hr::VARCHAR || ':00' END "
+    "ELSE g END AS label, format('{:,}', n) AS transactions, "
+    "CASE WHEN k IS NOT NULL THEN format('{:,}', k) END AS cases, '$' || format('{:,.2f}', loss) AS loss "
+    "FROM r WHERE rank <= 3 AND (SELECT COUNT(DISTINCT section) FROM s) = 2"
+)
+
+STREAM_ISSUE_COUNTS = (
+    f"SELECT 'Negative/Zero Amount' AS error_type, COUNT(*)::BIGINT AS issues, COUNT(DISTINCT src_file)::BIGINT AS files "
+    f"FROM txn_landing WHERE {_RULE_AMT} HAVING COUNT(*) > 0 "
+    f"UNION ALL SELECT 'Missing Credit Card Number', COUNT(*)::BIGINT, COUNT(DISTINCT src_file)::BIGINT "
+    f"FROM txn_landing WHERE {_RULE_CARD} HAVING COUNT(*) > 0 "
+    f"UNION ALL SELECT 'Missing Category Classification', COUNT(*)::BIGINT, COUNT(DISTINCT src_file)::BIGINT "
+    f"FROM txn_landing WHERE {_RULE_CAT} HAVING COUNT(*) > 0"
+)
+STREAM_FRAUD_BY_HOUR = (
+    f"WITH t AS (SELECT {_timestamp('trans_date_trans_time')} AS ts, {_trim('is_fraud')} = '1' AS fraud, "
+    f"{_numeral('amt')} AS x FROM txn_landing) "
+    "SELECT hour(ts)::INT AS transaction_hour, COUNT(*)::BIGINT AS total_transactions, "
+    "COUNT(*) FILTER (WHERE fraud)::BIGINT AS total_fraud_cases, "
+    "COALESCE(round(SUM(CASE WHEN fraud THEN x END), 2), 0)::DECIMAL(20,2) AS total_stolen_amount "
+    "FROM t WHERE ts IS NOT NULL GROUP BY 1"
+)
+STREAM_DEDUP_KEYS = FIRST_PER_KEY
+
+ORACLE_SQL.update({
+    "audit_and_load": AUDIT_AND_LOAD,
+    "full_refresh_load": FULL_REFRESH_LOAD,
+    "load_reconciliation": LOAD_RECONCILIATION,
+    "sequential_file_loads": SEQUENTIAL_FILE_LOADS,
+    "schema_gate_check": SCHEMA_GATE,
+    "column_profile": COLUMN_PROFILE,
+    "stored_column_profile": STORED_COLUMN_PROFILE,
+    "month_partitioned_store": MONTH_PARTITIONED_STORE,
+    "executive_digest": EXECUTIVE_DIGEST,
+    "typed_landing": TYPED_LANDING,
+})
