@@ -40,7 +40,8 @@ def read_time_range(spark: SparkSession, path: str, schema: T.StructType, start:
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
     month_lo = F.trunc(F.to_date(lo), "month")
-    month_hi = F.to_date(hi)
+    # The month of the last instant before ``end`` (``end`` itself is excluded).
+    month_hi = F.trunc(F.to_date(hi - F.expr("INTERVAL 1 MICROSECOND")), "month")
     df = spark.read.schema(full).parquet(path)
     return df.where(
         (F.col(MONTH_COL) >= month_lo) & (F.col(MONTH_COL) <= month_hi)
