@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 # Text that a CSV reader treats as a missing value (compared exactly).
 NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>")
 
-BLANK_RE = r"(?U)^\s*$"
-EDGE_SPACE_RE = r"(?U)^\s+|\s+$"
+# Whitespace trimmed from raw text: Unicode White_Space plus the four
+# information separators (U+001C..U+001F), the characters str.isspace() accepts.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 NUMERAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_RE = r"^[+-]?[0-9]+$"
 DIGITS_RE = r"^[0-9]+$"
@@ -39,7 +44,7 @@ def is_null_token(c) -> Column:
 def is_missing(c) -> Column:
     """Null, blank (any whitespace) or a null token; never null itself."""
     c = _c(c)
-    return c.isNull() | c.rlike(BLANK_RE) | is_null_token(c)
+    return c.isNull() | (trimmed(c) == "") | is_null_token(c)
 
 
 def present(c) -> Column:
@@ -49,8 +54,8 @@ def present(c) -> Column:
 
 
 def trimmed(c) -> Column:
-    """Text with leading and trailing Unicode whitespace removed."""
-    return F.regexp_replace(_c(c), EDGE_SPACE_RE, "")
+    """Text with leading and trailing whitespace removed (no regular expression)."""
+    return F.btrim(_c(c), F.lit(WHITESPACE))
 
 
 def is_numeral(c) -> Column:

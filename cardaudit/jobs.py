@@ -233,7 +233,8 @@ def typed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = read_field_spec(TB.field_spec(spark, tables_dir))
-    return reconcile.load_reconciliation(TB.landing(spark, tables_dir), TB.history(spark, tables_dir), spec)
+    stage = f"{new_run_dir(spark, 'load_reconciliation')}/staged"
+    return reconcile.load_reconciliation(TB.landing(spark, tables_dir), TB.history(spark, tables_dir), spec, stage)
 
 
 # Loads and stores --------------------------------------------------------------------
@@ -267,7 +268,7 @@ def sequential_file_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "sequential_file_loads")
     spec = read_field_spec(TB.field_spec(spark, tables_dir))
     table = FactTable(spark, f"{run}/table", base_paths=(TB.table_path(tables_dir, "txn_history"),))
-    return sequential.sequential_file_loads(TB.landing(spark, tables_dir), table, spec)
+    return sequential.sequential_file_loads(TB.landing(spark, tables_dir), table, spec, run)
 
 
 def month_partitioned_store(spark: SparkSession, tables_dir: str,

@@ -9,8 +9,9 @@ integer arithmetic so both engines round the same exact value.
 
 from __future__ import annotations
 
-# Unicode whitespace as RE2 sees it (Java's (?U)\s): ASCII controls, NEL and separators.
-_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+# Whitespace as the library trims it: ASCII controls, the information separators,
+# NEL and the Unicode separators.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 _TOKENS = "('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')"
 _NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

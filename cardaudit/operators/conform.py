@@ -89,25 +89,32 @@ def file_fields(spec: list[FieldRule]) -> list[FieldRule]:
     return [r for r in spec if r.csv_header]
 
 
-def convert(raw: Column, rule: FieldRule) -> Column:
-    """The stored value of a raw text field; null when missing or invalid."""
-    st = rule.spark_type
-    value = C.present(raw)
-    if st == "string":
-        if rule.max_length is None:
-            return value
-        return F.when(F.length(value) <= rule.max_length, value)
+def _parse_trimmed(t: Column, st: str) -> Column:
+    """Convert already trimmed, present text to a non-text stored type."""
     if st in ("bigint", "int"):
-        return C.parse_integer(value, st)
+        return F.when(t.rlike(C.INTEGER_RE), t.try_cast(st))
     if st.startswith("decimal"):
-        return C.parse_numeral(value, st)
+        return F.when(t.rlike(C.NUMERAL_RE), t.try_cast(st))
     if st == "timestamp_ntz":
-        return C.parse_timestamp(value)
+        return F.when(t.rlike(C.TIMESTAMP_RE), t.try_cast("timestamp_ntz"))
     if st == "date":
-        return C.parse_date(value)
+        return F.when(t.rlike(C.DATE_RE), t.try_cast("date"))
     raise ValueError(st)
 
 
+def _convert_parts(raw: Column, trim: Column, missing: Column, rule: FieldRule) -> Column:
+    st = rule.spark_type
+    if st == "string":
+        fits = F.lit(True) if rule.max_length is None else (F.length(raw) <= rule.max_length)
+        return F.when(~missing & fits, raw)
+    return F.when(~missing, _parse_trimmed(trim, st))
+
+
+def convert(raw: Column, rule: FieldRule) -> Column:
+    """The stored value of a raw text field; null when missing or invalid."""
+    return _convert_parts(raw, C.trimmed(raw), C.is_missing(raw), rule)
+
+
 def is_invalid(raw: Column, rule: FieldRule) -> Column:
     """A present field that does not convert to its stored type."""
     return ~C.is_missing(raw) & convert(raw, rule).isNull()
@@ -118,14 +125,33 @@ def conform(batch: DataFrame, spec: list[FieldRule], keep: tuple[str, ...] = POS
 
     Output: ``keep`` columns, every stored column that has a CSV header (with
     invalid fields null) and ``problems``, the sorted stored names of the
-    invalid fields (empty when none).  One narrow projection: no shuffle.
+    invalid fields (empty when none).  Narrow projections only, no shuffle:
+    the trimmed text and the missing flag of each field are computed once,
+    then the conversion, then the problem list from the converted values.
     """
     fields = file_fields(spec)
-    typed = [convert(F.col(r.csv_header), r).alias(r.column_name) for r in fields]
+    staged = batch.select(
+        *keep,
+        *[F.col(r.csv_header).alias(f"_raw{i}") for i, r in enumerate(fields)],
+        *[C.trimmed(F.col(r.csv_header)).alias(f"_trim{i}") for i, r in enumerate(fields)],
+    ).select(
+        *keep,
+        *[F.col(f"_raw{i}") for i in range(len(fields))],
+        *[F.col(f"_trim{i}") for i in range(len(fields))],
+        *[(F.col(f"_raw{i}").isNull() | (F.col(f"_trim{i}") == "") | C.is_null_token(F.col(f"_raw{i}")))
+          .alias(f"_miss{i}") for i in range(len(fields))],
+    )
+    typed = staged.select(
+        *keep,
+        *[F.col(f"_miss{i}") for i in range(len(fields))],
+        *[_convert_parts(F.col(f"_raw{i}"), F.col(f"_trim{i}"), F.col(f"_miss{i}"), r).alias(r.column_name)
+          for i, r in enumerate(fields)],
+    )
     flags = F.array_compact(F.array(*[
-        F.when(is_invalid(F.col(r.csv_header), r), F.lit(r.column_name)) for r in fields
+        F.when(~F.col(f"_miss{i}") & F.col(r.column_name).isNull(), F.lit(r.column_name))
+        for i, r in enumerate(fields)
     ]))
-    return batch.select(*keep, *typed, F.array_sort(flags).alias("problems"))
+    return typed.select(*keep, *[r.column_name for r in fields], F.array_sort(flags).alias("problems"))
 
 
 def schema_gate(batch: DataFrame, spec: list[FieldRule],

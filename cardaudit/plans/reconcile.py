@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators import quality as Q
-from ..operators.conform import FieldRule, conform
+from ..operators.conform import FieldRule
 from ..schema import FILE_COL, KEY, ROW_COL
+from . import prepare as P
 
 OUTCOMES = ("rejected", "invalid", "already_stored", "repeated_in_batch", "inserted")
 
 
-def classify(batch: DataFrame, stored_keys: DataFrame, spec: list[FieldRule]) -> DataFrame:
+def classify(batch: DataFrame, stored_keys: DataFrame, spec: list[FieldRule], stage_path: str) -> DataFrame:
     """Each batch row with the first outcome that applies to it.
 
     rejected: fails a quality rule; invalid: missing key or a field that does
@@ -22,8 +22,7 @@ def classify(batch: DataFrame, stored_keys: DataFrame, spec: list[FieldRule]) ->
     Rows settled by the rules never take part in a key shuffle, so missing
     keys cannot pile up in one task.
     """
-    flagged = Q.with_rule_flags(batch)
-    typed = conform(flagged, spec, keep=(FILE_COL, ROW_COL, "_rejected"))
+    typed = P.audit_stage(batch, spec, stage_path)
     stage = (
         F.when(F.col("_rejected"), "rejected")
         .when(F.col(KEY).isNull() | (F.size("problems") > 0), "invalid")
@@ -44,6 +43,12 @@ def classify(batch: DataFrame, stored_keys: DataFrame, spec: list[FieldRule]) ->
     return early.unionByName(later)
 
 
-def load_reconciliation(batch: DataFrame, stored_keys: DataFrame, spec: list[FieldRule]) -> DataFrame:
-    """One row per occurring outcome with its row count; counts add up to the batch."""
-    return classify(batch, stored_keys, spec).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+def load_reconciliation(batch: DataFrame, stored_keys: DataFrame, spec: list[FieldRule],
+                        stage_path: str) -> DataFrame:
+    """One row per occurring outcome with its row count; counts add up to the batch.
+
+    The converted batch is staged at ``stage_path`` first (see
+    :func:`prepare.staged`).
+    """
+    outcomes = classify(batch, stored_keys, spec, stage_path)
+    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))

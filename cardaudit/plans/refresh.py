@@ -34,11 +34,11 @@ class RefreshResult:
     stored_rows: int = 0
 
 
-def refresh_rows(ranked: DataFrame, batch: DataFrame, spec: list[FieldRule],
+def refresh_rows(ranked: DataFrame, batch: DataFrame, spec: list[FieldRule], stage_path: str,
                  threshold=Q.HIGH_VALUE_THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """(new table rows, held-back rows) from a batch carrying ``_copy_rank``."""
     originals = ranked.where(F.col("_copy_rank") == 1).drop("_copy_rank")
-    typed = P.typed_rows(originals, spec, threshold)
+    typed = P.staged(P.typed_rows(originals, spec, threshold), stage_path)
     valid, held = P.split_valid(typed)
     one_per_key = KY.earliest_row_per_key(valid).withColumn(TIME, truncate_to_second(F.col(TIME)))
     return P.stored_layout(P.with_index(one_per_key, batch, 0)), held
@@ -59,7 +59,7 @@ def full_refresh_load(batch: DataFrame, table: FactTable, spec: list[FieldRule],
         )
         result.quarantine_path = f"{out_dir}/quarantine"
         write_csv_sink(quarantine, result.quarantine_path)
-        rows, held = refresh_rows(ranked, batch, spec, threshold)
+        rows, held = refresh_rows(ranked, batch, spec, f"{out_dir}/staged", threshold)
         result.held_back_path = f"{out_dir}/held_back"
         write_csv_sink(held.drop("problems"), result.held_back_path)
         result.table_path, result.stored_rows = table.replace(rows)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import quality as Q
 from ..operators.conform import FieldRule
 from ..schema import FILE_COL
 from ..sources.fact_table import FactTable
@@ -22,23 +21,27 @@ from .audit_load import rows_to_append
 REPORT_SCHEMA = "src_file STRING, offered BIGINT, rejected BIGINT, held_back BIGINT, inserted BIGINT"
 
 
-def file_counts(rows: DataFrame, spec: list[FieldRule]) -> tuple[int, int, int]:
-    """(offered, rejected, held back) of one file's rows in one pass."""
-    typed = P.typed_rows(Q.with_rule_flags(rows), spec, keep_extra=("_rejected",))
-    held = ~F.col("_rejected") & (F.col("trans_num").isNull() | (F.size("problems") > 0))
-    counts = typed.agg(F.count(F.lit(1)), F.count_if(F.col("_rejected")), F.count_if(held)).first()
-    return int(counts[0]), int(counts[1]), int(counts[2])
+def sequential_file_loads(batch: DataFrame, table: FactTable, spec: list[FieldRule], work_dir: str) -> DataFrame:
+    """Load each file of ``batch`` in turn into ``table``; one report row per file.
 
-
-def sequential_file_loads(batch: DataFrame, table: FactTable, spec: list[FieldRule]) -> DataFrame:
-    """Load each file of ``batch`` in turn into ``table``; one report row per file."""
+    The whole batch is converted and staged once; offered, rejected and
+    held-back counts for all files come from one aggregation over it, and
+    each file's load reads only that file's staged rows.
+    """
     spark = batch.sparkSession
-    files = [r[0] for r in batch.select(FILE_COL).distinct().orderBy(FILE_COL).collect()]
+    stage = P.audit_stage(batch, spec, f"{work_dir}/staged")
+    held = ~F.col("_rejected") & ~P.storable()
+    counts = {r[FILE_COL]: r for r in stage.groupBy(FILE_COL).agg(
+        F.count(F.lit(1)).alias("offered"),
+        F.count_if(F.col("_rejected")).alias("rejected"),
+        F.count_if(held).alias("held_back"),
+    ).collect()}
     report = []
-    for name in files:
-        rows = batch.where(F.col(FILE_COL) == name)
-        offered, rejected, held_back = file_counts(rows, spec)
-        new_rows, _ = rows_to_append(rows, table.keys(), spec, table.max_index())
+    for name in sorted(counts):
+        rows = stage.where(F.col(FILE_COL) == name)
+        file_batch = batch.where(F.col(FILE_COL) == name)
+        new_rows, _ = rows_to_append(rows, file_batch, table.keys(), table.max_index())
         _, inserted = table.append(new_rows)
-        report.append((name, offered, rejected, held_back, inserted))
+        c = counts[name]
+        report.append((name, c["offered"], c["rejected"], c["held_back"], inserted))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -14,9 +14,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than cores over all cores.
+
+    Raw rows go through text parsing on every field, so a file stored as a
+    single row group would otherwise be parsed by one task.  Large inputs
+    already have many splits and pass through unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw monthly transaction rows, every field as text."""
-    return read_table(spark, tables_dir, "txn_landing")
+    return spread(read_table(spark, tables_dir, "txn_landing"))
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:

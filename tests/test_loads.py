@@ -113,10 +113,10 @@ def test_refresh_cuts_times_to_seconds(spark, work_dir):
     assert table.read().first().trans_date_trans_time == dt.datetime(2025, 1, 2, 3, 4, 5)
 
 
-def test_reconciliation_accounts_for_every_row(spark):
+def test_reconciliation_accounts_for_every_row(spark, work_dir):
     batch = raw_batch(spark, EDGE_ROWS + [{"trans_num": "s1"}, {"trans_num": None}, {"zip": "x", "trans_num": "z"}])
     stored = spark.createDataFrame([("s1",)], "trans_num string")
-    got = {r.outcome: r.rows for r in reconcile.load_reconciliation(batch, stored, SPEC).collect()}
+    got = {r.outcome: r.rows for r in reconcile.load_reconciliation(batch, stored, SPEC, f"{work_dir}/s").collect()}
     assert got == {"rejected": 4, "invalid": 2, "already_stored": 1, "repeated_in_batch": 2, "inserted": 4}
     assert sum(got.values()) == 13
 
@@ -126,5 +126,5 @@ def test_sequential_loads_report_each_file(spark, work_dir):
             + [{"src_file": "tx_2025_02_n00.csv", "row_idx": i, "trans_num": f"k{i + 1}"} for i in range(3)]
             + [{"src_file": "tx_2025_02_n00.csv", "row_idx": 3, "trans_num": "k9", "amt": "-1"}])
     table = FactTable(spark, f"{work_dir}/table")
-    report = sequential.sequential_file_loads(raw_batch(spark, rows), table, SPEC).orderBy("src_file").collect()
+    report = sequential.sequential_file_loads(raw_batch(spark, rows), table, SPEC, work_dir).orderBy("src_file").collect()
     assert [tuple(r) for r in report] == [("tx_2025_01_n00.csv", 3, 0, 0, 3), ("tx_2025_02_n00.csv", 4, 1, 0, 1)]

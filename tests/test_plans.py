@@ -15,7 +15,7 @@ def plan(df) -> str:
 
 
 def test_ledger_and_clean_rows_do_not_shuffle(spark, data_root):
-    batch = TB.landing(spark, f"{data_root}/sf0.001")
+    batch = TB.read_table(spark, f"{data_root}/sf0.001", "txn_landing")
     for df in (Q.issue_ledger(batch, "2025-07-01 06:00:00"), Q.clean_rows(batch)):
         p = plan(df)
         assert "Exchange" not in p
