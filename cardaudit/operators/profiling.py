@@ -123,3 +123,12 @@ def late_arrivals_by_file(batch: DataFrame, ts: str = "trans_date_trans_time") -
         F.count_if(late).alias("late_rows"),
         F.max(days).cast("int").alias("max_days_late"),
     )
+
+
+def preview_rows(batch: DataFrame, columns: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows by position (src_file, row_idx) of chosen columns.
+
+    Planned as a per-task top-n, so previewing a huge batch reads it once
+    and keeps only n rows per task.
+    """
+    return batch.orderBy(FILE_COL, "row_idx").limit(n).select(*columns)

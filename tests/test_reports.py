@@ -119,3 +119,17 @@ def test_approximate_reports_stay_within_bounds(spark):
         assert below <= p + 0.01 and at_or_below >= p - 0.01
     cards = A.distinct_cards_approx(df).first()
     assert cards.rows == 20000 and abs(cards.approx_cards - 977) <= 0.05 * 977
+
+
+def test_preview_takes_first_rows_by_position(spark):
+    batch = raw_batch(spark, [{"row_idx": i, "trans_num": f"k{i}"} for i in (5, 3, 9, 1)])
+    got = [r.trans_num for r in PR.preview_rows(batch, ["trans_num", "amt"], 3).collect()]
+    assert got == ["k1", "k3", "k5"]
+
+
+def test_table_ddl_registers_a_fact_table(spark, tmp_path):
+    from cardaudit.sources.fact_table import table_ddl
+
+    spark.sql(table_ddl("facts_for_test", str(tmp_path / "facts")))
+    assert spark.table("facts_for_test").schema == STORED_SCHEMA
+    spark.sql("DROP TABLE facts_for_test")
