@@ -147,11 +147,16 @@ def conform(batch: DataFrame, spec: list[FieldRule], keep: tuple[str, ...] = POS
         *[_convert_parts(F.col(f"_raw{i}"), F.col(f"_trim{i}"), F.col(f"_miss{i}"), r).alias(r.column_name)
           for i, r in enumerate(fields)],
     )
-    flags = F.array_compact(F.array(*[
-        F.when(~F.col(f"_miss{i}") & F.col(r.column_name).isNull(), F.lit(r.column_name))
-        for i, r in enumerate(fields)
-    ]))
-    return typed.select(*keep, *[r.column_name for r in fields], F.array_sort(flags).alias("problems"))
+    invalid = {r.column_name: ~F.col(f"_miss{i}") & F.col(r.column_name).isNull() for i, r in enumerate(fields)}
+    any_invalid = F.lit(False)
+    for cond in invalid.values():
+        any_invalid = any_invalid | cond
+    # Built in name order, so the list is sorted without sorting each row;
+    # rows without problems (nearly all) skip building it.  concat_ws skips
+    # nulls and, unlike lambda-based array functions, stays in generated code.
+    listed = F.split(F.concat_ws(",", *[F.when(invalid[n], F.lit(n)) for n in sorted(invalid)]), ",")
+    problems = F.when(any_invalid, listed).otherwise(F.array().cast("array<string>"))
+    return typed.select(*keep, *[r.column_name for r in fields], problems.alias("problems"))
 
 
 def schema_gate(batch: DataFrame, spec: list[FieldRule],
