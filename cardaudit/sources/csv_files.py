@@ -36,8 +36,14 @@ def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(FILE_COL, *DUMP_FILE_SCHEMA.names)
 
 
-def stream_dump_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The same files as a stream: each new file is picked up once, in arrival order."""
+def stream_dump_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """The same files as a stream: each new file is picked up once, in arrival order.
+
+    A micro-batch takes up to ``max_files_per_trigger`` of the oldest new
+    files; the stream jobs keep the earliest row per key by (src_file,
+    row_idx) inside a batch, so loading several files at once gives the same
+    result as loading them one by one, and the bound only limits batch size.
+    """
     return (
         spark.readStream.options(**CSV_OPTIONS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
