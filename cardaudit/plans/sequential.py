@@ -24,9 +24,13 @@ REPORT_SCHEMA = "src_file STRING, offered BIGINT, rejected BIGINT, held_back BIG
 def sequential_file_loads(batch: DataFrame, table: FactTable, spec: list[FieldRule], work_dir: str) -> DataFrame:
     """Load each file of ``batch`` in turn into ``table``; one report row per file.
 
-    The whole batch is converted and staged once; offered, rejected and
-    held-back counts for all files come from one aggregation over it, and
-    each file's load reads only that file's staged rows.
+    A key is inserted by the first file (in name order) that carries a
+    valid clean row for it, unless the table already holds it; later files
+    then find it stored.  So every file's inserts are found in one pass over
+    the whole batch (one key shuffle and one anti join with the stored
+    keys, not one per file), staged by file, and the loop only appends each
+    file's staged rows, committing each before the next file loads.
+    Counts for all files come from one aggregation over the staged batch.
     """
     spark = batch.sparkSession
     stage = P.audit_stage(batch, spec, f"{work_dir}/staged")
@@ -36,12 +40,13 @@ def sequential_file_loads(batch: DataFrame, table: FactTable, spec: list[FieldRu
         F.count_if(F.col("_rejected")).alias("rejected"),
         F.count_if(held).alias("held_back"),
     ).collect()}
+    new_rows, _ = rows_to_append(stage, batch, table.keys(), table.max_index(), keep=(FILE_COL,))
+    inserts_path = f"{work_dir}/inserts"
+    new_rows.write.mode("errorifexists").partitionBy(FILE_COL).parquet(inserts_path)
+    inserts = spark.read.schema(new_rows.schema).parquet(inserts_path)
     report = []
     for name in sorted(counts):
-        rows = stage.where(F.col(FILE_COL) == name)
-        file_batch = batch.where(F.col(FILE_COL) == name)
-        new_rows, _ = rows_to_append(rows, file_batch, table.keys(), table.max_index())
-        _, inserted = table.append(new_rows)
+        _, inserted = table.append(inserts.where(F.col(FILE_COL) == name).drop(FILE_COL))
         c = counts[name]
         report.append((name, c["offered"], c["rejected"], c["held_back"], inserted))
     return spark.createDataFrame(report, REPORT_SCHEMA)

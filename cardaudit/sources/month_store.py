@@ -18,10 +18,16 @@ MONTH_COL = "txn_month"
 
 
 def write_month_partitioned(df: DataFrame, path: str, ts: str = K.TIME) -> None:
-    """Write ``df`` partitioned by month; one shuffle clusters each month's rows."""
+    """Write ``df`` partitioned by month, files sorted by time.
+
+    Range partitioning on (month, time) splits every month over many tasks
+    of similar size (a month is never funnelled into one task), and each
+    task's file covers a narrow time range, so row-group statistics skip
+    well on time predicates.
+    """
     out = df.withColumn(MONTH_COL, K.month_start(ts))
     (
-        out.repartition(MONTH_COL)
+        out.repartitionByRange(MONTH_COL, ts)
         .sortWithinPartitions(MONTH_COL, ts)
         .write.mode("errorifexists")
         .partitionBy(MONTH_COL)

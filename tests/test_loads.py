@@ -128,3 +128,11 @@ def test_sequential_loads_report_each_file(spark, work_dir):
     table = FactTable(spark, f"{work_dir}/table")
     report = sequential.sequential_file_loads(raw_batch(spark, rows), table, SPEC, work_dir).orderBy("src_file").collect()
     assert [tuple(r) for r in report] == [("tx_2025_01_n00.csv", 3, 0, 0, 3), ("tx_2025_02_n00.csv", 4, 1, 0, 1)]
+
+
+def test_sequential_loads_with_nothing_new(spark, work_dir):
+    table = FactTable(spark, f"{work_dir}/table")
+    batch = raw_batch(spark, [{"trans_num": "k1", "amt": "-1"}, {"trans_num": None}])
+    report = sequential.sequential_file_loads(batch, table, SPEC, work_dir).collect()
+    assert [tuple(r) for r in report] == [("tx_2025_01_n00.csv", 2, 1, 1, 0)]
+    assert table.read().count() == 0
