@@ -21,10 +21,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     single row group would otherwise be parsed by one task.  Large inputs
     already have many splits and pass through unchanged, without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
