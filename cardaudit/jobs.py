@@ -104,6 +104,10 @@ def high_value_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.high_value_segment(TB.history(spark, tables_dir))
 
 
+def fraud_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.fraud_by_job(TB.history(spark, tables_dir))
+
+
 def fraud_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.fraud_top_merchants(TB.history(spark, tables_dir))
 

@@ -139,6 +139,7 @@ def _segment(predicate: str) -> str:
 
 LATE_NIGHT_SEGMENT = _segment(f"{_HOUR} >= 22")
 HIGH_VALUE_SEGMENT = _segment("amt > 1000")
+FRAUD_BY_JOB = _breakdown("job")
 FRAUD_TOP_MERCHANTS = (_breakdown("merchant") + " ORDER BY total_stolen_amount DESC NULLS FIRST, "
                        "merchant ASC NULLS FIRST LIMIT 20")
 FRAUD_BY_CATEGORY_HOUR = _breakdown(f"category, {_HOUR} AS transaction_hour")
@@ -306,6 +307,7 @@ ORACLE_SQL = {
     "late_night_segment": LATE_NIGHT_SEGMENT,
     "high_value_segment": HIGH_VALUE_SEGMENT,
     "fraud_top_merchants": FRAUD_TOP_MERCHANTS,
+    "fraud_by_job": FRAUD_BY_JOB,
     "fraud_by_category_hour": FRAUD_BY_CATEGORY_HOUR,
     "fraud_by_state_month": FRAUD_BY_STATE_MONTH,
     "fraud_by_category_month": FRAUD_BY_CATEGORY_MONTH,

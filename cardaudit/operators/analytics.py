@@ -160,6 +160,11 @@ def high_value_segment(df: DataFrame, threshold=1000) -> DataFrame:
     return segment_comparison(df, F.col("amt") > threshold)
 
 
+def fraud_by_job(df: DataFrame) -> DataFrame:
+    """Measures per card-holder occupation, largest loss first."""
+    return sort_by(fraud_breakdown(df, "job"), "total_stolen_amount", "job")
+
+
 def fraud_top_merchants(df: DataFrame, k: int = 20) -> DataFrame:
     return top_k(fraud_breakdown(df, "merchant"), k, "total_stolen_amount", "merchant")
 

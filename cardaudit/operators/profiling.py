@@ -53,15 +53,19 @@ def column_profile(batch: DataFrame, fields=RAW_FIELDS) -> DataFrame:
     return rows.select("column_name", inferred.alias("inferred_type"), F.col("non_null").cast("bigint"))
 
 
-def describe_amount(batch: DataFrame, amount: str = "amt") -> DataFrame:
-    """count, mean, sample deviation, min, exact interpolated quartiles, max.
-
-    Only amounts that parse as numerals count.  ``percentile`` is exact
-    (linear interpolation at position p x (n-1)); its buffer holds one entry
-    per distinct amount, which is bounded by the cent resolution of money.
+def describe_amount(batch: DataFrame, amount: str = "amt", exact: bool = True,
+                    accuracy: int = 100_000) -> DataFrame:
+    """count, mean, sample deviation, min, interpolated quartiles, max.
+
+    Only amounts that parse as numerals count.  With ``exact`` the quartiles
+    come from ``percentile`` (linear interpolation at position p x (n-1));
+    its buffer holds one entry per distinct amount, which money bounds.
+    Without it they come from a bounded sketch with rank error
+    1/``accuracy``, for batches with very many distinct amounts.
     """
     x = C.parse_numeral_double(F.col(amount))
-    q = F.percentile(x, [0.25, 0.5, 0.75])
+    qs = [0.25, 0.5, 0.75]
+    q = F.percentile(x, qs) if exact else F.percentile_approx(x, qs, accuracy)
     one = batch.agg(
         F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max"),

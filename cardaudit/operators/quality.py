@@ -80,7 +80,7 @@ def issue_ledger(batch: DataFrame, run_ts: str, rules=STANDARD_RULES, key: str =
     run so every record of a run carries the same value.
     """
     ref = row_reference(batch, key)
-    records = F.array_compact(F.array(*[
+    records = F.array(*[
         F.when(r.fails(), F.struct(
             ref.alias("transaction_id"),
             F.lit(r.error_type).alias("error_type"),
@@ -88,9 +88,16 @@ def issue_ledger(batch: DataFrame, run_ts: str, rules=STANDARD_RULES, key: str =
             r.invalid_value().alias("invalid_value"),
         ))
         for r in rules
-    ]))
+    ])
+    any_failed = F.lit(False)
+    for r in rules:
+        any_failed = any_failed | r.fails()
+    # Only failing rows (few) are expanded; a rule a row passes yields a null
+    # record, dropped right after.  All of it stays in generated code.
     return (
-        batch.select(FILE_COL, ROW_COL, F.inline(records))
+        batch.where(any_failed)
+        .select(FILE_COL, ROW_COL, F.inline(records))
+        .where(F.col("error_type").isNotNull())
         .withColumn("timestamp", F.lit(run_ts))
     )
 

@@ -133,3 +133,11 @@ def test_table_ddl_registers_a_fact_table(spark, tmp_path):
     spark.sql(table_ddl("facts_for_test", str(tmp_path / "facts")))
     assert spark.table("facts_for_test").schema == STORED_SCHEMA
     spark.sql("DROP TABLE facts_for_test")
+
+
+def test_approximate_quartiles_option_stays_close(spark):
+    batch = raw_batch(spark, [{"amt": str(a)} for a in range(1, 1001)])
+    exact = PR.describe_amount(batch).first()
+    approx = PR.describe_amount(batch, exact=False).first()
+    for p in ("p25", "p50", "p75"):
+        assert abs(exact[p] - approx[p]) <= 1.0
