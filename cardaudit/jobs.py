@@ -10,6 +10,7 @@ the session's shared checkpoint folder and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import analytics as A
 from .operators import keys as KY
@@ -209,7 +210,9 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PR.describe_amount(TB.landing(spark, tables_dir))
+    """Amount statistics; the deviation is reported to 9 decimal places."""
+    out = PR.describe_amount(TB.landing(spark, tables_dir))
+    return out.withColumn("std", F.round(F.col("std").cast("decimal(38,12)"), 9).cast("double"))
 
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

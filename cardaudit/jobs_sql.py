@@ -248,7 +248,7 @@ BATCH_METRICS = (
 )
 CLASS_DISTRIBUTION = (
     f"SELECT CASE WHEN {_trim('is_fraud')} = '0' THEN 'Legitimate (0)' ELSE 'Fraudulent (1)' END AS class, "
-    "COUNT(*)::BIGINT AS total_records, COUNT(*) * 100.0 / SUM(COUNT(*)) OVER () AS percentage "
+    "COUNT(*)::BIGINT AS total_records, (COUNT(*)::DOUBLE * 100.0::DOUBLE) / (SUM(COUNT(*)) OVER ())::DOUBLE AS percentage "
     f"FROM txn_landing WHERE {_trim('is_fraud')} IN ('0', '1') GROUP BY 1"
 )
 HIGH_VALUE_FRAUD_RATE = (
@@ -262,8 +262,10 @@ HIGH_VALUE_FRAUD_RATE = (
     f"FROM ({HIGH_VALUE_FRAUD_RATE}) r"
 )
 DESCRIBE_AMOUNT = (
-    f"WITH a AS (SELECT CASE WHEN regexp_matches({_trim('amt')}, '{_NUMERAL}') THEN TRY_CAST({_trim('amt')} AS DOUBLE) END AS x "
-    "FROM txn_landing) SELECT COUNT(x)::BIGINT AS count, AVG(x) AS mean, STDDEV_SAMP(x) AS std, MIN(x) AS min, "
+    f"WITH a AS (SELECT CASE WHEN regexp_matches({_trim('amt')}, '{_NUMERAL}') THEN TRY_CAST({_trim('amt')} AS DOUBLE) END AS x, "
+    f"{_numeral('amt')} AS d FROM txn_landing) "
+    "SELECT COUNT(x)::BIGINT AS count, CASE WHEN COUNT(d) = COUNT(x) THEN SUM(d)::DOUBLE / COUNT(x)::DOUBLE "
+    "ELSE AVG(x) END AS mean, round(STDDEV_SAMP(x)::DECIMAL(38,12), 9)::DOUBLE AS std, MIN(x) AS min, "
     "quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, MAX(x) AS max FROM a"
 )
 LATE_ARRIVALS_BY_FILE = (

@@ -64,10 +64,15 @@ def describe_amount(batch: DataFrame, amount: str = "amt", exact: bool = True,
     1/``accuracy``, for batches with very many distinct amounts.
     """
     x = C.parse_numeral_double(F.col(amount))
+    exact_x = C.parse_numeral(F.col(amount))
     qs = [0.25, 0.5, 0.75]
     q = F.percentile(x, qs) if exact else F.percentile_approx(x, qs, accuracy)
+    # The mean divides an exact decimal sum, so it does not depend on the
+    # order rows are added in (or the partitioning); amounts too large for
+    # the exact type fall back to the floating mean.
+    mean = F.when(F.count(exact_x) == F.count(x), F.sum(exact_x).cast("double") / F.count(x)).otherwise(F.avg(x))
     one = batch.agg(
-        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.count(x).alias("count"), mean.alias("mean"), F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max"),
     )
     return one.select(
