@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in :mod:`cardaudit.jobs`, written for DuckDB.
+"""Expected-result SQL for the jobs in :mod:`cardaudit.jobs`, written for DuckDB.
 
 Each constant states in plain SQL what one job returns, over the tables
 registered as views under their own names (``txn_landing``,
@@ -288,7 +288,7 @@ RESENT_KEY_CONFLICTS = (
     "OR l.label IS DISTINCT FROM h.is_fraud"
 )
 
-ORACLE_SQL = {
+EXPECTED_SQL = {
     "fraud_by_category": FRAUD_BY_CATEGORY,
     "fraud_by_hour": FRAUD_BY_HOUR,
     "fraud_top_states": FRAUD_TOP_STATES,
@@ -528,7 +528,7 @@ STREAM_FRAUD_BY_HOUR = (
 )
 STREAM_DEDUP_KEYS = FIRST_PER_KEY
 
-ORACLE_SQL.update({
+EXPECTED_SQL.update({
     "audit_and_load": AUDIT_AND_LOAD,
     "full_refresh_load": FULL_REFRESH_LOAD,
     "load_reconciliation": LOAD_RECONCILIATION,
