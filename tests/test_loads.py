@@ -136,3 +136,13 @@ def test_sequential_loads_with_nothing_new(spark, work_dir):
     report = sequential.sequential_file_loads(batch, table, SPEC, work_dir).collect()
     assert [tuple(r) for r in report] == [("tx_2025_01_n00.csv", 2, 1, 1, 0)]
     assert table.read().count() == 0
+
+
+def test_schema_gate_reports_missing_unexpected_and_bad_values(spark):
+    from cardaudit.operators.conform import schema_gate
+
+    batch = raw_batch(spark, [{"zip": "12345-6789", "state": "A state name longer than ten"}, {}])
+    batch = batch.drop("dob").withColumn("note", F.lit("extra"))
+    got = {(r.column, r.problem): r.rows for r in schema_gate(batch, SPEC).collect()}
+    assert got == {("dob", "missing"): 0, ("note", "unexpected"): 0,
+                   ("zip", "uncastable"): 1, ("state", "too_long"): 1}
