@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardaudit.sources.tables import read_table, spread
 
-from . import packing, sharding
+from . import packing, sharding, simhash
 
 
 def vocabulary(name: str) -> str:
@@ -30,3 +30,10 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.shard_by_bytes(read_table(spark, tables_dir, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents by SimHash over three-word shingles, at most 3 bits apart."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = simhash.near_duplicates(docs, shingle=3, radius=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
