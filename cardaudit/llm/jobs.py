@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cardaudit.sources.tables import read_table, spread
 
-from . import packing, sharding, simhash
+from . import packing, quality_model, sharding, simhash, toxicity
+from .labelled import held_out
 
 
 def vocabulary(name: str) -> str:
@@ -37,3 +38,19 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     found = simhash.near_duplicates(docs, shingle=3, radius=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from the labelled ones."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    model = quality_model.train(docs, read_table(spark, tables_dir, "labels"))
+    return quality_model.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from the labelled ones."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -19,17 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .texts import slices
 from .word_ids import word_ids
 
 #: Pieces packed together.  A block wastes about a dozen sequences.
 BLOCK = 20_000
-#: Bytes of text tokenised at once, which bounds a task's memory.
-TEXT_BYTES = 24 << 20
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0,
@@ -49,7 +47,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(vocabulary)
         for batch in batches:
-            for part in slices(batch, TEXT_BYTES):
+            for part in slices(batch):
                 ids, first = encoder.texts(part.column(1))
                 ends = np.arange(1, len(first))
                 ids = np.insert(ids, first[1:], end_id).astype("<u4")  # each text's closing id
@@ -70,16 +68,6 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: i
     return docs.select(id_col, text_col).mapInArrow(cut, out)
 
 
-def slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts (the second column) take about ``limit`` bytes, one row at least."""
-    size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()
-    group = np.cumsum(size.astype(np.int64)) // limit
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
 class SumOfSquares:
     """Open sequences by remaining gap; ``place`` returns a piece's sequence and offset."""
 
