@@ -1,7 +1,8 @@
 """Toxicity classifier: a factorisation machine over hashed terms.
 
 A text's terms are its distinct words, without case and outer punctuation, and
-the words' beginnings, which stand for inflected and compound forms.  Besides a
+the beginnings of longer words, which stand for all their inflected and compound
+forms.  Besides a
 weight, each term has a short vector, and two terms of a text add the product
 of their vectors.  So the model learns pairs, such as an insult next to the
 mention of a group, that say more than both terms apart, and it does so also
@@ -22,23 +23,33 @@ from .labelled import training_texts
 from .texts import distinct_codes, slices, sums, word_codes
 
 #: Labelled documents that the model learns from at most.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 #: Terms are hashed to this many numbers; the model keeps those that tell the labels apart best.
-TERMS, KEPT_TERMS = 1 << 20, 4096
-BEGINNING = 5
+TERMS, KEPT_TERMS = 1 << 20, 1024
+BEGINNINGS = (3, 4, 5, 6, 7, 8)
 PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 
 
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct term numbers, and where each text's begin."""
+def hashed_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct term numbers, and where each text's begin.
+
+    ``known`` says for each term number whether it is wanted; by default all are.
+    """
     from xxhash import xxh32_intdigest
 
     codes, first, vocabulary = word_codes(texts)
     words = pc.utf8_trim(pc.utf8_lower(vocabulary), PUNCTUATION).to_pylist()
-    whole = np.fromiter((xxh32_intdigest(w) % TERMS for w in words), np.int64, len(words))
-    start = np.fromiter((xxh32_intdigest(w[:BEGINNING], 1) % TERMS for w in words), np.int64, len(words))
-    codes, first = distinct_codes(codes, first, len(words))
-    return distinct_codes(np.column_stack([whole[codes], start[codes]]).ravel(), first * 2, TERMS)
+    table = np.full((len(words), 1 + len(BEGINNINGS)), -1)
+    table[:, 0] = [xxh32_intdigest(w) % TERMS for w in words]
+    for column, size in enumerate(BEGINNINGS, 1):
+        table[:, column] = [xxh32_intdigest(w[:size], 1) % TERMS if len(w) > size else -1 for w in words]
+    if known is not None:
+        table[~known[table]] = -1
+    wanted = (table >= 0).any(1)[codes]
+    codes, first = distinct_codes(codes[wanted], np.r_[0, np.cumsum(wanted)][first], len(words))
+    terms = table[codes].ravel()
+    wanted = terms >= 0
+    return distinct_codes(terms[wanted], np.r_[0, np.cumsum(wanted)][first * table.shape[1]], TERMS)
 
 
 @dataclass
@@ -48,12 +59,10 @@ class FactorisationMachine:
     weight: np.ndarray
     factors: np.ndarray
 
-    def scores(self, terms: np.ndarray, first: np.ndarray) -> np.ndarray:
+    def scores(self, texts: pa.Array) -> np.ndarray:
         """Chance of label 1 for each text."""
-        place = self.place[terms]
-        known = place < len(self.weight) - 1
-        place, first = place[known], np.r_[0, np.cumsum(known)][first]
-        return 1 / (1 + np.exp(-self._total(place, first)[0]))
+        terms, first = hashed_terms(texts, self.place < len(self.weight) - 1)
+        return 1 / (1 + np.exp(-self._total(self.place[terms], first)[0]))
 
     def _total(self, place: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         vectors = self.factors[place]
@@ -76,7 +85,7 @@ def _telling(terms: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndar
 
 
 def fit(terms: np.ndarray, first: np.ndarray, labels: np.ndarray, factors: int = 8, rounds: int = 200,
-        rate: float = 0.05, ridge: float = 2.0) -> FactorisationMachine:
+        rate: float = 0.05, ridge: float = 1.0) -> FactorisationMachine:
     """Learn by gradient steps on the logistic loss; texts are given by their terms.
 
     Without rows, or with one label only, all texts get about that label's share.
@@ -140,6 +149,6 @@ def score(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.scores(*hashed_terms(part.column(1))))], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.scores(part.column(1)))], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(rate, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
