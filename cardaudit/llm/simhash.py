@@ -20,38 +20,50 @@ from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
 from .staging import staged
+from .texts import slices, sums, utf8
 
 #: Most fingerprints compared as one file; 12 free bits cannot hold more.
 FILE_ROWS = 1 << 12
-SPACE = "[\\x20\\x09-\\x0D]+"
+#: Bytes of text hashed at once, which bounds a task's memory.
+HASHED_BYTES = 4 << 20
 
 
-def shingle_hashes(words: Column, length: int) -> Column:
-    """XXH64 (seed 42) of every run of ``length`` words; of the whole sequence if it is shorter."""
-    runs = F.transform(F.sequence(F.lit(0), F.size(words) - length),
-                       lambda i: F.xxhash64(F.concat_ws(" ", *(F.get(words, i + k) for k in range(length)))))
-    return (F.when(F.size(words) >= length, runs)
-            .when(F.size(words) > 0, F.array(F.xxhash64(F.array_join(words, " "))))
-            .otherwise(F.array().cast("array<bigint>")))
+def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """XXH64 (seed 42) of every run of ``length`` words, and where each text's hashes begin.
+
+    Words lose A-Z capitals and are joined by one space.  A text with fewer
+    words gives one hash, of all its words; one without words gives none.
+    """
+    from xxhash import xxh64_intdigest
+
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))))
+    raw, begin = utf8(pc.binary_join(words, " "))
+    gaps = np.flatnonzero(raw == 32)
+    start, end = np.sort(np.r_[begin[:-1], gaps + 1]), np.sort(np.r_[begin[1:], gaps])
+    count = pc.list_value_length(words).to_numpy().astype(np.int64)
+    first = np.cumsum(count) - count
+    runs = np.where(begin[1:] > begin[:-1], np.maximum(count - length + 1, 1), 0)
+    begins = np.r_[0, np.cumsum(runs)]
+    word = np.arange(begins[-1]) + np.repeat(first - begins[:-1], runs)
+    last = np.minimum(word + length, np.repeat(first + count, runs)) - 1
+    text = raw.tobytes()
+    hashes = [xxh64_intdigest(text[a:b], 42) for a, b in zip(start[word].tolist(), end[last].tolist())]
+    return np.array(hashes, np.uint64), begins
 
 
 def majority_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each run of ``hashes`` (starts in ``first``, then the end), the bits set in over half of it."""
-    out = np.zeros(len(first) - 1, np.uint64)
-    step = 1 << 18
-    totals = np.zeros((len(out), 64), np.int64)
-    for at in range(int(first[0]), int(first[-1]), step):
-        end = min(at + step, int(first[-1]))
-        bits = np.unpackbits(hashes[at:end].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        run = np.flatnonzero((first[:-1] < end) & (first[1:] > at) & (first[:-1] < first[1:]))
-        totals[run] += np.add.reduceat(bits, np.maximum(first[run] - at, 0), axis=0, dtype=np.int32)
-    most = 2 * totals > np.diff(first)[:, None]
-    return np.packbits(most, axis=1, bitorder="little").view("<u8").ravel()
+    """For each text the bits that are set in over half of its hashes."""
+    out, half = np.zeros(len(first) - 1, np.uint64), np.diff(first) / 2
+    for bit in map(np.uint64, range(64)):
+        ones = sums((hashes >> bit & np.uint64(1)).astype(np.uint8), first)
+        out |= (ones > half).astype(np.uint64) << bit
+    return out
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,18 +71,15 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
 
     A text without words, null or empty, has the fingerprint 0.
     """
-    lower = F.translate(F.coalesce(text_col, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = docs.select(F.col(id_col).alias("doc_id"), F.array_remove(F.split(lower, SPACE), "").alias("words"))
-    hashed = words.select("doc_id", shingle_hashes(F.col("words"), shingle).alias("hashes"))
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = batch.column(1)
-            bits = majority_bits(hashes.values.to_numpy(), hashes.offsets.to_numpy().astype(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "fingerprint"])
+            for part in slices(batch, HASHED_BYTES):
+                bits = majority_bits(*shingle_hashes(part.column(1), shingle))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "fingerprint"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return hashed.mapInArrow(fold, f"doc_id {id_type}, fingerprint long")
+    return docs.select(id_col, text_col).mapInArrow(fold, f"doc_id {id_type}, fingerprint long")
 
 
 def _planes(prints: np.ndarray) -> np.ndarray:
