@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardaudit.sources.tables import read_table, spread
 
-from . import packing, quality_model, sharding, simhash, toxicity
+from . import packing, quality_model, quality_rules, sharding, simhash, toxicity
 from .labelled import held_out
 
 
@@ -54,3 +54,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document's text and whether the quality rules keep it."""
+    return quality_rules.judge(spread(read_table(spark, tables_dir, "documents").select("doc_id", "text")))
