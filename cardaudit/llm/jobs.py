@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardaudit.sources.tables import read_table, spread
 
-from . import packing, quality_model, quality_rules, sharding, simhash, toxicity
+from . import packing, quality_model, quality_rules, repeated_spans, sharding, simhash, toxicity
 from .labelled import held_out
 
 
@@ -59,3 +59,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every document's text and whether the quality rules keep it."""
     return quality_rules.judge(spread(read_table(spark, tables_dir, "documents").select("doc_id", "text")))
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages that earlier documents have."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return repeated_spans.remove_repeated_spans(docs)
