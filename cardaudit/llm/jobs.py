@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cardaudit.sources.tables import read_table, spread
 
-from . import packing, quality_model, quality_rules, repeated_spans, sharding, simhash, toxicity
+from . import mixing, packing, quality_model, quality_rules, repeated_spans, sharding, simhash, toxicity
 from .labelled import held_out
+from .staging import staged
 
 
 def vocabulary(name: str) -> str:
@@ -65,3 +66,10 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that earlier documents have."""
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return repeated_spans.remove_repeated_spans(docs)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn so that small sources gain weight, none read more than 1.5 times and none left out."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    sized = staged(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("tokens")), "sized-documents")
+    return mixing.mix(sized, max_passes=1.5)
