@@ -23,14 +23,13 @@ WINDOW = 5
 SAMPLE_ROWS = 2_000
 
 
-def _repeated_windows(words: str) -> Column:
-    """Window hashes with their positions, in order of hashes; null unless a hash comes twice."""
-    start = F.sequence(F.lit(0), F.size(words) - WINDOW)
-    hashes = F.transform(start, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))))
-    return F.when(F.size(words) > WINDOW, hashes)
+def _windows(words: str) -> Column:
+    """A hash of the five words from each word on; the last four hash fewer words, which no full window equals."""
+    return F.when(F.size(words) > WINDOW, F.transform(
+        words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, WINDOW)))))
 
 
-def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def measures(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and five counts of every text.
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``;
@@ -39,10 +38,10 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     twice or more.  A null text is an empty one; repeated rows stay.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    split = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).select(
+    split = docs.select(
         "doc_id", "text", F.array_remove(F.split(text, SPACE), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")).alias("lines"))
-    hashed = split.withColumn("windows", _repeated_windows("words"))
+    hashed = split.withColumn("windows", _windows("words"))
     # Only texts that repeat a window pay for sorting.
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     ordered = hashed.withColumn("windows", F.when(repeats, F.array_sort(
@@ -75,17 +74,16 @@ def rules() -> dict[str, Column]:
         "short words": F.col("word_chars") < 2 * F.col("n_words"),
         "repeated lines": (F.col("n_dup_lines") > 3) & (10 * F.col("n_dup_lines") > 3 * lines),
         "stutter": 10 * count("(?<!\\S)(\\S++)(?=\\s+\\1(?!\\S))") > 3 * F.col("n_words"),
-        "capitals": 2 * count("\\p{Lu}") > count("\\p{L}"),
-        "few letters": 2 * count("\\p{L}") < F.col("word_chars"),
+        "capitals": 2 * count("\\p{Lu}") > F.col("word_chars"),
+        "few letters": 2 * count("[^\\p{L}\\p{M}\\s]") > F.col("word_chars"),
         "cut lines": 10 * count("(?m)(\\.\\.\\.|…)\\s*$") > 3 * lines,
-        "template text": F.lower("text").rlike("lorem ipsum|javascript is (disabled|required)"),
+        "template text": F.col("text").rlike("(?i)lorem ipsum"),
     }
 
 
-def ordered_rules(measured: DataFrame, found: dict[str, Column]) -> list[str]:
+def ordered_rules(docs: DataFrame, found: dict[str, Column]) -> list[str]:
     """Rule names by rejected documents per second on a sample, the best first."""
-    rows = measured.count()
-    sample = staged(measured.sample(min(1.0, SAMPLE_ROWS / max(rows, 1)), seed=7).coalesce(1), "rule-sample")
+    sample = staged(measures(docs.sample(min(1.0, SAMPLE_ROWS / max(docs.count(), 1)), seed=7)), "rule-sample")
 
     def run(rule: Column) -> tuple[int, float]:
         start = time.perf_counter()
@@ -102,9 +100,9 @@ def ordered_rules(measured: DataFrame, found: dict[str, Column]) -> list[str]:
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The counts of ``measures`` for every row, ``base_failed``, and ``kept``: no rule rejects the text."""
-    measured = measures(docs, id_col, text_col)
-    found = rules()
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    measured, found = measures(docs), rules()
     verdict = F.when(base_failed(), False)
-    for name in ordered_rules(measured, found):
+    for name in ordered_rules(docs, found):
         verdict = verdict.when(found[name], False)
     return measured.withColumns({"base_failed": base_failed(), "kept": verdict.otherwise(True)}).drop("text")

@@ -52,8 +52,8 @@ def test_verdicts(spark, text, kept):
 
 
 def test_order_follows_rejections_and_keeps_every_rule(spark):
-    measured = measures(spark.createDataFrame([(i, PROSE.upper()) for i in range(50)], "doc_id long, text string"))
-    order = ordered_rules(measured, rules())
+    docs = spark.createDataFrame([(i, PROSE.upper()) for i in range(50)], "doc_id long, text string")
+    order = ordered_rules(docs, rules())
     assert sorted(order) == sorted(rules()) and order[0] == "capitals"
-    assert ordered_rules(measured, {"none": F.lit(False), "all": F.lit(True)}) == ["all", "none"]
-    assert judge(measured.select("doc_id", "text").limit(0)).collect() == []
+    assert ordered_rules(docs, {"none": F.lit(False), "all": F.lit(True)}) == ["all", "none"]
+    assert judge(docs.limit(0)).collect() == []
