@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from cardaudit.sources.tables import read_table, spread
 
-from . import mixing, packing, quality_model, quality_rules, repeated_spans, sharding, simhash, toxicity
+from . import mixing, packing, quality_model, quality_rules, repeated_spans, sharding, simhash, toxicity, url_rules
 from .labelled import held_out
 from .staging import staged
 
+URL_RULES = [
+    url_rules.Rule("allow", "com", "/"),
+    url_rules.Rule("block", "example.com", "/en/"),
+    url_rules.Rule("allow", "www.example.com", "/en/"),
+    url_rules.Rule("block", "net", "/es/"),
+    url_rules.Rule("block", "net", "/fr/"),
+]
+
 
 def vocabulary(name: str) -> str:
     """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
@@ -73,3 +81,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
     sized = staged(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("tokens")), "sized-documents")
     return mixing.mix(sized, max_passes=1.5)
+
+
+def judged_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages the listed address rules, and those mined from them, allow or block."""
+    return url_rules.judge(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
