@@ -16,6 +16,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .labelled import training_texts
 from .texts import distinct_codes, slices, sums, utf8, word_codes
@@ -128,15 +130,19 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int
     return fit(found[list(STATISTICS)].to_numpy(float), found["label"].to_numpy(float))
 
 
-def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``doc_id`` and ``score``, the chance that the text is good, for every row.
+def score(docs: DataFrame, model: AdditiveModel, keep: list[str] | None = None, name: str = "score") -> DataFrame:
+    """The columns ``keep`` (by default ``doc_id``) and the chance that the text is good, for every row.
 
     A null text is scored as an empty one; repeated rows get equal scores.
     """
+    keep = keep or ["doc_id"]
+    schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(name, T.DoubleType())])
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.scores(statistics(part.column(1))))], names=["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[2:], pa.array(model.scores(statistics(part.column(1))))], names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(rate, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    numbered = [F.col(c).alias(f"column{k}") for k, c in enumerate(keep)]
+    return docs.select("doc_id", "text", *numbered).mapInArrow(rate, schema)

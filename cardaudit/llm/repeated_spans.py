@@ -124,17 +124,17 @@ def _cut(texts: pa.Array, found: pa.Array) -> tuple[pa.Array, pa.Array]:
     return left, pa.array(np.diff(np.r_[0, np.cumsum(gone)][opening]), pa.int32())
 
 
-def remove_repeated_spans(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` with repeated spans cut out of ``text``, and ``removed_sentences``.
+def remove_repeated_spans(docs: DataFrame, name: str = "removed_sentences") -> DataFrame:
+    """All columns of ``docs`` with repeated spans cut out of ``text``, and how many sentences went as ``name``.
 
     Texts without a repeated span stay as they are, nulls included.  Of a
     text that occurs several times the smallest ``doc_id`` keeps it, and the
     others lose it.  Rows with the same id count as one document, and rows
     without an id neither lose text nor make others lose it.
     """
-    columns = [c for c in docs.columns if c != "removed_sentences"]
+    columns = [c for c in docs.columns if c != name]
     order = ["doc_id", "text", *(c for c in columns if c not in ("doc_id", "text"))]
-    schema = T.StructType([*(docs.schema[c] for c in order), T.StructField("removed_sentences", T.IntegerType())])
+    schema = T.StructType([*(docs.schema[c] for c in order), T.StructField(name, T.IntegerType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,4 +144,4 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), text, *rest, removed], names=schema.names)
 
     plain = docs.select(order).toDF("doc_id", "text", *(f"column{k}" for k in range(2, len(order))))
-    return plain.join(repeated_sentences(docs), "doc_id", "left").mapInArrow(cut, schema).select(*columns, "removed_sentences")
+    return plain.join(repeated_sentences(docs), "doc_id", "left").mapInArrow(cut, schema).select(*columns, name)
