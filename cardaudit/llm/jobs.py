@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardaudit.sources.tables import read_table, spread
 
-from . import mixing, packing, quality_model, quality_rules, repeated_spans, sharding, simhash, toxicity, url_rules
+from . import mixing, packing, quality_model, quality_rules, repeated_spans, search, sharding, simhash, toxicity, url_rules
 from .labelled import held_out
 from .staging import staged
 
@@ -86,3 +86,10 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages the listed address rules, and those mined from them, allow or block."""
     return url_rules.judge(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth document, by id, the ten documents that match its whole text best."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    queries = docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
+    return search.top_documents(docs, queries, k=10)
