@@ -28,7 +28,8 @@ def age_years(dob: str = "dob", ts: str = TIME) -> Column:
     A birthday counts once its date is reached; 29 February birthdays are
     reached on 1 March in other years.
     """
-    return F.expr(f"timestampdiff(YEAR, CAST(`{dob}` AS TIMESTAMP_NTZ), `{ts}`)")
+    day = lambda c: F.month(c) * 100 + F.dayofmonth(c)
+    return F.year(ts) - F.year(dob) - (day(ts) < day(dob)).cast("int")
 
 
 def age_band(dob: str = "dob", ts: str = TIME) -> Column:
@@ -43,7 +44,7 @@ def age_band(dob: str = "dob", ts: str = TIME) -> Column:
 
 def truncate_to_second(ts: Column) -> Column:
     """Drop the fraction of a second of a TIMESTAMP_NTZ, staying zone-less."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss").try_cast("timestamp_ntz")
+    return F.substring(ts.cast("string"), 1, 19).cast("timestamp_ntz")
 
 
 def city_size_band(pop: str = "city_pop", edges=(10_000, 100_000, 1_000_000)) -> Column:

@@ -114,9 +114,3 @@ def parse_timestamp(c) -> Column:
     """
     t = trimmed(c)
     return F.when(t.rlike(TIMESTAMP_RE), t.try_cast("timestamp_ntz"))
-
-
-def parse_date(c) -> Column:
-    """``yyyy-MM-dd`` calendar date, else null."""
-    t = trimmed(c)
-    return F.when(t.rlike(DATE_RE), t.try_cast("date"))

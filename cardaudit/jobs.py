@@ -20,9 +20,10 @@ from .operators.conform import conform, read_field_spec, schema_gate
 from .plans import audit_load, reconcile, refresh, sequential, transform
 from .sources import month_store
 from .sources import tables as TB
+from .sources.csv_files import read_csv_sink, write_csv_sink
 from .sources.fact_table import FactTable
 from .sources.workspace import new_run_dir
-from .schema import STORED_SCHEMA
+from .schema import LEDGER_SCHEMA, STORED_SCHEMA
 
 AUDIT_RUN_TS = "2025-07-01 06:00:00"
 
@@ -161,7 +162,10 @@ def stored_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Raw batch: quality, keys and profiles ---------------------------------------------
 
 def issue_ledger(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
-    return Q.issue_ledger(TB.landing(spark, tables_dir), run_ts)
+    """Write the batch's issue ledger as headed CSV and read it back."""
+    path = f"{new_run_dir(spark, 'issue_ledger')}/ledger"
+    write_csv_sink(Q.issue_ledger(TB.landing(spark, tables_dir), run_ts), path)
+    return read_csv_sink(spark, path, LEDGER_SCHEMA)
 
 
 def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +173,16 @@ def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.quarantine_rows(TB.landing(spark, tables_dir))
+    """Write the batch's quarantine as headed CSV and read it back."""
+    path = f"{new_run_dir(spark, 'quarantine_rows')}/quarantine"
+    rows = Q.quarantine_rows(TB.landing(spark, tables_dir))
+    write_csv_sink(rows, path)
+    return read_csv_sink(spark, path, rows.schema)
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five rows of the raw batch, to check a delivery by eye."""
+    return PR.preview_rows(TB.read_table(spark, tables_dir, "txn_landing"), ["trans_date_trans_time", "cc_num", "merchant", "amt"])
 
 
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,9 +223,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Amount statistics; the deviation is reported to 9 decimal places."""
-    out = PR.describe_amount(TB.landing(spark, tables_dir))
-    return out.withColumn("std", F.round(F.col("std").cast("decimal(38,12)"), 9).cast("double"))
+    return PR.describe_amount(TB.landing(spark, tables_dir))
 
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

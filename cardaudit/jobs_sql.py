@@ -265,7 +265,7 @@ DESCRIBE_AMOUNT = (
     f"WITH a AS (SELECT CASE WHEN regexp_matches({_trim('amt')}, '{_NUMERAL}') THEN TRY_CAST({_trim('amt')} AS DOUBLE) END AS x, "
     f"{_numeral('amt')} AS d FROM txn_landing) "
     "SELECT COUNT(x)::BIGINT AS count, CASE WHEN COUNT(d) = COUNT(x) THEN SUM(d)::DOUBLE / COUNT(x)::DOUBLE "
-    "ELSE AVG(x) END AS mean, round(STDDEV_SAMP(x)::DECIMAL(38,12), 9)::DOUBLE AS std, MIN(x) AS min, "
+    "ELSE AVG(x) END AS mean, STDDEV_SAMP(x) AS std, MIN(x) AS min, "
     "quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, MAX(x) AS max FROM a"
 )
 LATE_ARRIVALS_BY_FILE = (

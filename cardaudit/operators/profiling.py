@@ -7,6 +7,8 @@ conditional aggregates in a single ``agg`` and turned into rows with
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,32 +55,52 @@ def column_profile(batch: DataFrame, fields=RAW_FIELDS) -> DataFrame:
     return rows.select("column_name", inferred.alias("inferred_type"), F.col("non_null").cast("bigint"))
 
 
-def describe_amount(batch: DataFrame, amount: str = "amt", exact: bool = True,
-                    accuracy: int = 100_000) -> DataFrame:
+#: Value ranges that split the search for exact quartiles.
+QUANTILE_RANGES = 256
+
+
+def exact_quantiles(values: DataFrame, at: tuple[float, ...]) -> list[float | None]:
+    """Quantiles of the column ``x``, interpolated between the two rows nearest to position p x (n - 1).
+
+    Equal values are counted first.  A sketch cuts the distinct values into
+    ranges, the ranges' totals come to the driver, and each wanted row is
+    found by a running count inside its range, so no task sees all values.
+    """
+    counts = values.where("x is not null").groupBy("x").agg(F.count(F.lit(1)).alias("n"))
+    cuts = counts.agg(F.percentile_approx("x", [k / QUANTILE_RANGES for k in range(1, QUANTILE_RANGES)], 10_000)).first()[0]
+    if not cuts:
+        return [None] * len(at)
+    ranged = counts.withColumn("part", F.size(F.filter(F.lit(sorted(set(cuts))), lambda c: c < F.col("x"))))
+    totals = dict(ranged.groupBy("part").agg(F.sum("n")).collect())
+    before = dict(zip(sorted(totals), accumulate((totals[p] for p in sorted(totals)), initial=0)))
+    rows = sum(totals.values())
+    spots = [p * (rows - 1) for p in at]
+    wanted = sorted({int(s) for s in spots} | {min(int(s) + 1, rows - 1) for s in spots})
+    holding = {max(p for p in before if before[p] <= row) for row in wanted}
+    start = F.element_at(F.create_map(*(F.lit(v) for p in holding for v in (p, before[p]))), F.col("part"))
+    upto = start + F.sum("n").over(Window.partitionBy("part").orderBy("x"))
+    found = ranged.where(F.col("part").isin(*holding)).withColumn("upto", upto).agg(
+        *(F.min(F.when(F.col("upto") > row, F.col("x"))) for row in wanted)).first()
+    value = dict(zip(wanted, found))
+    low = lambda s: value[int(s)]
+    return [low(s) + (value[min(int(s) + 1, rows - 1)] - low(s)) * (s - int(s)) for s in spots]
+
+
+def describe_amount(batch: DataFrame, amount: str = "amt") -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles, max.
 
-    Only amounts that parse as numerals count.  With ``exact`` the quartiles
-    come from ``percentile`` (linear interpolation at position p x (n-1));
-    its buffer holds one entry per distinct amount, which money bounds.
-    Without it they come from a bounded sketch with rank error
-    1/``accuracy``, for batches with very many distinct amounts.
+    Only amounts that parse as numerals count.  The mean divides an exact
+    decimal sum, so it does not depend on the order rows are added in;
+    amounts too large for the exact type fall back to the floating mean.
     """
-    x = C.parse_numeral_double(F.col(amount))
-    exact_x = C.parse_numeral(F.col(amount))
-    qs = [0.25, 0.5, 0.75]
-    q = F.percentile(x, qs) if exact else F.percentile_approx(x, qs, accuracy)
-    # The mean divides an exact decimal sum, so it does not depend on the
-    # order rows are added in (or the partitioning); amounts too large for
-    # the exact type fall back to the floating mean.
-    mean = F.when(F.count(exact_x) == F.count(x), F.sum(exact_x).cast("double") / F.count(x)).otherwise(F.avg(x))
+    x, exact = C.parse_numeral_double(F.col(amount)), C.parse_numeral(F.col(amount))
+    total = F.when(F.count(exact) == F.count(x), F.try_sum(exact))
     one = batch.agg(
-        F.count(x).alias("count"), mean.alias("mean"), F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"), q.alias("_q"), F.max(x).alias("max"),
-    )
-    return one.select(
-        F.col("count").cast("bigint"), "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
-    )
+        F.count(x).alias("count"), F.coalesce(total.cast("double") / F.count(x), F.avg(x)).alias("mean"),
+        F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
+    quartiles = exact_quantiles(batch.select(x.alias("x")), (0.25, 0.5, 0.75))
+    return one.select("count", "mean", "std", "min", *(
+        F.lit(q).cast("double").alias(n) for q, n in zip(quartiles, ("p25", "p50", "p75"))), "max")
 
 
 def class_distribution(batch: DataFrame, label: str = "is_fraud") -> DataFrame:
@@ -117,15 +139,16 @@ def stored_column_profile(df: DataFrame) -> DataFrame:
 def late_arrivals_by_file(batch: DataFrame, ts: str = "trans_date_trans_time") -> DataFrame:
     """Per file: rows, unparsed times, rows before the file's month, max days late.
 
-    The file month comes from the name (``tx_YYYY_MM_...``).
+    The file month comes from the name (``tx_YYYY_MM_...``); a file named
+    otherwise has no late rows.
     """
     def part(i: int):
-        return F.regexp_extract(F.col(FILE_COL), r"tx_(\d{4})_(\d{2})", i).cast("int")
+        return F.regexp_extract(F.col(FILE_COL), r"tx_(\d{4}_\d{2})", i)
 
-    start = F.make_date(part(1), part(2), F.lit(1)).cast("timestamp_ntz")
+    start = F.concat(F.translate(part(1), "_", "-"), F.lit("-01")).try_cast("timestamp_ntz")
     t = C.parse_timestamp(F.col(ts))
     late = t.isNotNull() & (t < start)
-    days = F.when(late, F.timestamp_diff("DAY", t, start))
+    days = F.when(late, F.extract(F.lit("DAY"), start - t))
     return batch.groupBy(FILE_COL).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(t.isNull()).alias("unparsed_times"),

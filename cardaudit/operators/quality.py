@@ -19,6 +19,8 @@ from ..functions import cleaning as C
 from ..schema import FILE_COL, KEY, RAW_FIELDS, ROW_COL
 
 HIGH_VALUE_THRESHOLD = 1000
+#: Parts over which one set of copies is dealt.
+SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -121,14 +123,21 @@ def data_fields(batch: DataFrame) -> list[str]:
 
 
 def with_copy_rank(batch: DataFrame) -> DataFrame:
-    """Add ``_copy_rank``: 1 for the earliest row of each set of copies.
+    """Add ``_copy_rank``: 1 for the earliest row of each set of copies, 2 for the others.
 
     Copies are equal in every data field (nulls match); the earliest by
-    (src_file, row_idx) is the original.  The window partitions by all the
-    field values, so no single key can concentrate rows in one task.
+    (src_file, row_idx) is the original.  A set of copies is first dealt over
+    ``SALTS`` parts, whose earliest rows then meet, so even a dump full of
+    blank lines is never gathered in one task.
     """
-    w = Window.partitionBy(*data_fields(batch)).orderBy(FILE_COL, ROW_COL)
-    return batch.withColumn("_copy_rank", F.row_number().over(w))
+    fields = data_fields(batch)
+    salted = batch.withColumn("_salt", F.pmod(F.xxhash64(FILE_COL, ROW_COL), F.lit(SALTS)))
+    in_part = Window.partitionBy(*fields, "_salt").orderBy(FILE_COL, ROW_COL)
+    ranked = salted.withColumn("_copy_rank", F.row_number().over(in_part))
+    first = ranked.where("_copy_rank = 1").drop("_copy_rank", "_salt")
+    rank = F.row_number().over(Window.partitionBy(*fields).orderBy(FILE_COL, ROW_COL))
+    later = ranked.where("_copy_rank > 1").drop("_copy_rank", "_salt")
+    return first.withColumn("_copy_rank", F.least(rank, F.lit(2))).union(later.withColumn("_copy_rank", F.lit(2)))
 
 
 def quarantine_rows(batch: DataFrame, threshold=HIGH_VALUE_THRESHOLD) -> DataFrame:
@@ -141,23 +150,6 @@ def quarantine_rows(batch: DataFrame, threshold=HIGH_VALUE_THRESHOLD) -> DataFra
     )
 
 
-def deduplicate(batch: DataFrame, extra_first: tuple[str, ...] = ()) -> DataFrame:
-    """One row per set of copies, the earliest by (src_file, row_idx).
-
-    A hash aggregation on the field values with partial aggregation before
-    the shuffle, so copies collapse map-side.
-    """
-    fields = data_fields(batch)
-    first = F.min(F.struct(F.col(FILE_COL), F.col(ROW_COL))).alias("_first")
-    agg = batch.groupBy(*fields).agg(first, F.count(F.lit(1)).alias("_copies"))
-    return agg.select(
-        F.col("_first")[FILE_COL].alias(FILE_COL),
-        F.col("_first")[ROW_COL].alias(ROW_COL),
-        *fields,
-        "_copies",
-    )
-
-
 def key_violations(batch: DataFrame, key: str = KEY) -> DataFrame:
     """Keys that are missing or carried by more than one distinct row.
 

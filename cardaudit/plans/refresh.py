@@ -5,7 +5,8 @@ is the original) with one shuffle on the field values, shared by the two
 outputs; write the quarantine (later copies and non-positive amounts, each
 once, with the high-value flag); keep one row per set of copies; convert
 to the stored types, holding back rows with a missing key or invalid field;
-keep the earliest valid row of a repeated key; cut times to whole seconds;
+keep the earliest valid row of a repeated key and report the later ones as
+held back too; cut times to whole seconds;
 number rows; replace the table only after the new version is written.
 """
 
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,9 @@ from ..operators import keys as KY
 from ..operators import quality as Q
 from ..operators.conform import FieldRule
 from ..sources.csv_files import write_csv_sink
+from ..schema import FILE_COL, KEY, ROW_COL
 from ..sources.fact_table import FactTable
+from ..sources.paths import remove_staged
 from . import prepare as P
 
 
@@ -41,7 +43,9 @@ def refresh_rows(ranked: DataFrame, batch: DataFrame, spec: list[FieldRule], sta
     typed = P.staged(P.typed_rows(originals, spec, threshold), stage_path)
     valid, held = P.split_valid(typed)
     one_per_key = KY.earliest_row_per_key(valid).withColumn(TIME, truncate_to_second(F.col(TIME)))
-    return P.stored_layout(P.with_index(one_per_key, batch, 0)), held
+    repeated = KY.later_rows_per_key(valid).select(
+        FILE_COL, ROW_COL, KEY, "problems", F.lit(f"repeated {KEY}").alias("reason"))
+    return P.stored_layout(P.with_index(one_per_key, batch, 0)), held.union(repeated)
 
 
 def full_refresh_load(batch: DataFrame, table: FactTable, spec: list[FieldRule], out_dir: str,
@@ -50,19 +54,18 @@ def full_refresh_load(batch: DataFrame, table: FactTable, spec: list[FieldRule],
     result = RefreshResult()
     if batch.isEmpty():
         return result
-    ranked = Q.with_copy_rank(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine = (
-            ranked.where((F.col("_copy_rank") > 1) | Q.amount_not_positive())
-            .drop("_copy_rank")
-            .withColumn("high_value_risk", Q.high_value_flag(threshold=threshold))
-        )
-        result.quarantine_path = f"{out_dir}/quarantine"
-        write_csv_sink(quarantine, result.quarantine_path)
-        rows, held = refresh_rows(ranked, batch, spec, f"{out_dir}/staged", threshold)
-        result.held_back_path = f"{out_dir}/held_back"
-        write_csv_sink(held.drop("problems"), result.held_back_path)
-        result.table_path, result.stored_rows = table.replace(rows)
-    finally:
-        ranked.unpersist()
+    ranked = Q.with_copy_rank(batch)
+    quarantine = (
+        ranked.where((F.col("_copy_rank") > 1) | Q.amount_not_positive())
+        .drop("_copy_rank")
+        .withColumn("high_value_risk", Q.high_value_flag(threshold=threshold))
+    )
+    result.quarantine_path = f"{out_dir}/quarantine"
+    write_csv_sink(quarantine, result.quarantine_path)
+    stage = f"{out_dir}/staged"
+    rows, held = refresh_rows(ranked, batch, spec, stage, threshold)
+    result.held_back_path = f"{out_dir}/held_back"
+    write_csv_sink(held.drop("problems"), result.held_back_path)
+    result.table_path, result.stored_rows = table.replace(rows)
+    remove_staged(batch.sparkSession, stage)
     return result

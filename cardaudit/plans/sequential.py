@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.conform import FieldRule
 from ..schema import FILE_COL
 from ..sources.fact_table import FactTable
+from ..sources.paths import remove_staged
 from . import prepare as P
 from .audit_load import rows_to_append
 
@@ -33,7 +34,8 @@ def sequential_file_loads(batch: DataFrame, table: FactTable, spec: list[FieldRu
     Counts for all files come from one aggregation over the staged batch.
     """
     spark = batch.sparkSession
-    stage = P.audit_stage(batch, spec, f"{work_dir}/staged")
+    stage_path = f"{work_dir}/staged"
+    stage = P.audit_stage(batch, spec, stage_path)
     held = ~F.col("_rejected") & ~P.storable()
     counts = {r[FILE_COL]: r for r in stage.groupBy(FILE_COL).agg(
         F.count(F.lit(1)).alias("offered"),
@@ -42,11 +44,15 @@ def sequential_file_loads(batch: DataFrame, table: FactTable, spec: list[FieldRu
     ).collect()}
     new_rows, _ = rows_to_append(stage, batch, table.keys(), table.max_index(), keep=(FILE_COL,))
     inserts_path = f"{work_dir}/inserts"
-    new_rows.write.mode("errorifexists").partitionBy(FILE_COL).parquet(inserts_path)
+    # Ranges of files and rows, so that each file's inserts lie in a few large files.
+    spread = new_rows.repartitionByRange(FILE_COL, "index")
+    spread.write.mode("errorifexists").partitionBy(FILE_COL).parquet(inserts_path)
     inserts = spark.read.schema(new_rows.schema).parquet(inserts_path)
     report = []
     for name in sorted(counts):
         _, inserted = table.append(inserts.where(F.col(FILE_COL) == name).drop(FILE_COL))
         c = counts[name]
         report.append((name, c["offered"], c["rejected"], c["held_back"], inserted))
+    for path in (stage_path, inserts_path):
+        remove_staged(spark, path)
     return spark.createDataFrame(report, REPORT_SCHEMA)

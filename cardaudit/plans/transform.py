@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,6 @@ def transform_batch(batch: DataFrame, quarantine_path: str | None = None,
     """
     ranked = Q.with_copy_rank(batch)
     if quarantine_path is not None:
-        ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
         quarantine = (
             ranked.where((F.col("_copy_rank") > 1) | Q.amount_not_positive())
             .drop("_copy_rank")

@@ -73,8 +73,3 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("invalid_value", T.StringType()),
     T.StructField("timestamp", T.StringType()),
 ])
-
-
-def stored_name(raw_field: str) -> str:
-    """Stored column name of a raw CSV field."""
-    return RENAMES.get(raw_field, raw_field)

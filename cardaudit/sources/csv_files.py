@@ -36,37 +36,33 @@ def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(FILE_COL, *DUMP_FILE_SCHEMA.names)
 
 
-def stream_dump_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
+def stream_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same files as a stream: each new file is picked up once, in arrival order.
 
-    A micro-batch takes up to ``max_files_per_trigger`` of the oldest new
-    files; the stream jobs keep the earliest row per key by (src_file,
-    row_idx) inside a batch, so loading several files at once gives the same
-    result as loading them one by one, and the bound only limits batch size.
+    A micro-batch takes all files that wait.  The stream jobs keep the
+    earliest row per key by (src_file, row_idx) inside a batch, so loading
+    several files at once gives the same result as loading them one by one.
     """
     return (
         spark.readStream.options(**CSV_OPTIONS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .schema(dump_schema_with_file())
         .csv(folder)
         .select(FILE_COL, *DUMP_FILE_SCHEMA.names)
     )
 
 
-def write_csv_sink(df: DataFrame, path: str) -> None:
+def write_csv_sink(df: DataFrame, path: str, by: str | None = None) -> None:
     """Write a ledger or quarantine as headed CSV (no index), replacing the folder.
 
+    With ``by``, each value of that column gets a folder of its own.
+
     An empty frame still writes a header-only file, so a clean batch leaves
     an empty ledger instead of the previous run's issues.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    (writer.partitionBy(by) if by else writer).csv(path)
 
 
 def read_csv_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a sink written by :func:`write_csv_sink` with its schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-
-
-def with_file_name(df: DataFrame) -> DataFrame:
-    """Add ``src_file`` from the reader's file metadata (for flat folders)."""
-    return df.withColumn(FILE_COL, F.col("_metadata.file_name"))
+    """Read back a sink written by :func:`write_csv_sink` with its schema; values may hold line breaks."""
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)

@@ -23,11 +23,12 @@ def write_month_partitioned(df: DataFrame, path: str, ts: str = K.TIME) -> None:
     Range partitioning on (month, time) splits every month over many tasks
     of similar size (a month is never funnelled into one task), and each
     task's file covers a narrow time range, so row-group statistics skip
-    well on time predicates.
+    well on time predicates.  A hash of the row splits the many rows that
+    share a time or have none.
     """
     out = df.withColumn(MONTH_COL, K.month_start(ts))
     (
-        out.repartitionByRange(MONTH_COL, ts)
+        out.repartitionByRange(MONTH_COL, ts, F.xxhash64(*df.columns))
         .sortWithinPartitions(MONTH_COL, ts)
         .write.mode("errorifexists")
         .partitionBy(MONTH_COL)

@@ -106,6 +106,72 @@ def test_refresh_replaces_and_failed_refresh_keeps_old_table(spark, work_dir):
     assert spark.read.option("header", True).csv(quarantine.quarantine_path).count() == 3
 
 
+def failing_write(monkeypatch, table):
+    """Make the table's next write fail after its folder has been begun."""
+    from pyspark.sql import DataFrameWriter
+
+    write, state = DataFrameWriter.parquet, {"failed": False}
+
+    def parquet(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        if path.startswith(f"{table.root}/v") and not state["failed"]:
+            state["failed"] = True
+            raise OSError("made up for the test: connection lost")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+
+@pytest.mark.parametrize("load", [
+    lambda b, t, d: audit_load.audit_and_load(b, t, SPEC, RUN_TS, d),
+    lambda b, t, d: refresh.full_refresh_load(b, t, SPEC, d),
+])
+def test_a_load_can_be_repeated_after_a_failed_write(spark, work_dir, monkeypatch, load):
+    batch = raw_batch(spark, [{"trans_num": f"k{i}"} for i in range(5)])
+    table = FactTable(spark, f"{work_dir}/table")
+    failing_write(monkeypatch, table)
+    with pytest.raises(OSError):
+        load(batch, table, f"{work_dir}/first")
+    assert FactTable(spark, f"{work_dir}/table").read().count() == 0
+    load(batch, FactTable(spark, f"{work_dir}/table"), f"{work_dir}/second")
+    assert sorted(r.trans_num for r in FactTable(spark, f"{work_dir}/table").read().collect()) == [f"k{i}" for i in range(5)]
+
+
+def test_loads_leave_no_staged_rows_and_no_cached_tables(spark, work_dir):
+    import os
+
+    table = FactTable(spark, f"{work_dir}/table")
+    audit_load.audit_and_load(raw_batch(spark, EDGE_ROWS), table, SPEC, RUN_TS, f"{work_dir}/a")
+    refresh.full_refresh_load(raw_batch(spark, EDGE_ROWS), table, SPEC, f"{work_dir}/b")
+    assert not [d for d in os.listdir(f"{work_dir}/a") + os.listdir(f"{work_dir}/b") if d == "staged"]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    # A load without new rows commits nothing.
+    before = len(table.commits())
+    audit_load.audit_and_load(raw_batch(spark, EDGE_ROWS), table, SPEC, RUN_TS, f"{work_dir}/c")
+    assert len(table.commits()) == before
+
+
+def test_refresh_reports_repeated_and_missing_keys(spark, work_dir):
+    rows = [{"trans_num": "a"}, {"trans_num": "a", "amt": "3"}, {"trans_num": None, "zip": "x"}]
+    result = refresh.full_refresh_load(raw_batch(spark, rows), FactTable(spark, f"{work_dir}/t"), SPEC, f"{work_dir}/r")
+    held = {r.row_idx: r.reason for r in spark.read.option("header", True).csv(result.held_back_path).collect()}
+    assert held == {"1": "repeated trans_num", "2": "missing trans_num; invalid: zip"}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "America/Sao_Paulo"])
+def test_times_do_not_depend_on_the_session_zone(spark, zone):
+    from cardaudit.functions.calendar import age_years, truncate_to_second
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:00.5' gap, DATE'1988-10-16' dob, TIMESTAMP_NTZ'2018-10-16 00:30:00' ts, "
+                        "DATE'2000-02-29' leap, TIMESTAMP_NTZ'2001-02-28 23:00:00' eve").select(
+            truncate_to_second(F.col("gap")).cast("string"), age_years("dob", "ts"), age_years("leap", "eve")).first()
+        assert tuple(row) == ("2024-03-10 02:30:00", 30, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_refresh_cuts_times_to_seconds(spark, work_dir):
     table = FactTable(spark, f"{work_dir}/table")
     batch = raw_batch(spark, [{"trans_date_trans_time": "2025-01-02 03:04:05.750"}])

@@ -45,15 +45,12 @@ def test_month_range_read_prunes_partitions(spark, data_root):
     assert read == {"2024-03-01", "2024-04-01", "2024-05-01"}
 
 
-def test_stored_keys_filtered_without_shuffling_the_table(spark):
+def test_stored_keys_are_dropped_by_one_join_on_the_key_column(spark, data_root):
     from cardaudit.operators import keys as KY
 
     # Keys made up for the test.
     rows = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "trans_num string, v int")
-    stored = spark.createDataFrame([(f"k{i}",) for i in range(0, 200, 3)], "trans_num string")
-    small = KY.drop_stored_keys(rows, stored)
-    large = KY.drop_stored_keys(rows, stored, broadcast_limit=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    assert small.count() == 50 - 17
-    p = small._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" in p
+    stored = spark.createDataFrame([(f"k{i}", "x") for i in range(0, 200, 3)], "trans_num string, merchant string")
+    assert KY.drop_stored_keys(rows, stored).count() == 50 - 17
+    scan = KY.drop_stored_keys(rows, TB.history(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    assert "ReadSchema: struct<trans_num:string>" in scan

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardaudit.operators import analytics as A
@@ -135,9 +136,16 @@ def test_table_ddl_registers_a_fact_table(spark, tmp_path):
     spark.sql("DROP TABLE facts_for_test")
 
 
-def test_approximate_quartiles_option_stays_close(spark):
-    batch = raw_batch(spark, [{"amt": str(a)} for a in range(1, 1001)])
-    exact = PR.describe_amount(batch).first()
-    approx = PR.describe_amount(batch, exact=False).first()
-    for p in ("p25", "p50", "p75"):
-        assert abs(exact[p] - approx[p]) <= 1.0
+def test_amount_statistics_of_odd_amounts(spark):
+    def got(*amounts):
+        return PR.describe_amount(raw_batch(spark, [{"amt": a} for a in amounts])).first()
+
+    one = got("3", "1", "2", None, "x", "2", "10")
+    assert (one["count"], one["mean"], one["min"], one["p25"], one["p50"], one["p75"], one["max"]) == (5, 3.6, 1, 2, 2, 3, 10)
+    assert got("1", "2").p25 == 1.25
+    assert got("1e30", "2").max == 1e30 and got("1e30", "2").mean == pytest.approx(5e29)
+    assert got("9e19", "9e19", "9e19").mean == pytest.approx(9e19)
+    none = got("x")
+    assert none["count"] == 0 and none.p50 is None and none.mean is None
+    many = got(*(str(k * 7919 % 5000) for k in range(5000)))
+    assert (many.p25, many.p50, many.p75) == (1249.75, 2499.5, 3749.25)
