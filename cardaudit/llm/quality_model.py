@@ -141,8 +141,10 @@ def score(docs: DataFrame, model: AdditiveModel, keep: list[str] | None = None,
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[2:], pa.array(model.scores(statistics(part.column(1))))], names=schema.names)
+                scores = pa.array(model.scores(statistics(part.column(1))))
+                yield pa.RecordBatch.from_arrays([*(part.column(place[c]) for c in keep), scores], names=schema.names)
 
-    numbered = [F.col(c).alias(f"column{k}") for k, c in enumerate(keep)]
-    return docs.select("doc_id", "text", *numbered).mapInArrow(rate, schema)
+    others = [c for c in keep if c != "text"]
+    place = {"text": 1} | {c: k for k, c in enumerate(others, 2)}
+    plain = [F.col(c).alias(f"column{k}") for k, c in enumerate(others)]
+    return docs.select(F.lit(0).alias("first"), "text", *plain).mapInArrow(rate, schema)

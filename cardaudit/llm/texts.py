@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once, which bounds a task's memory.
-TEXT_BYTES = 24 << 20
+TEXT_BYTES = 8 << 20
 
 
 def slices(batch: pa.RecordBatch, limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
