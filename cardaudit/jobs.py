@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import analytics as A
+from .operators import cards
 from .operators import keys as KY
 from .operators import profiling as PR
 from .operators import quality as Q
 from .operators.conform import conform, read_field_spec, schema_gate
-from .plans import audit_load, reconcile, refresh, sequential, transform
+from .plans import audit_load, maintain, reconcile, refresh, sequential, transform
 from .sources import month_store
 from .sources import tables as TB
 from .sources.csv_files import read_csv_sink, write_csv_sink
@@ -295,3 +296,69 @@ def month_partitioned_store(spark: SparkSession, tables_dir: str,
     path = f"{new_run_dir(spark, 'month_partitioned_store')}/fact"
     month_store.write_month_partitioned(TB.history(spark, tables_dir), path)
     return month_store.read_time_range(spark, path, STORED_SCHEMA, start, end)
+
+
+def fact_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the fact table from the column spec, load the history under its limits and read it back."""
+    run = new_run_dir(spark, "fact_table_create")
+    spec = read_field_spec(TB.field_spec(spark, tables_dir))
+    table = FactTable(spark, f"{run}/table", schema=maintain.schema_of(spec))
+    table.create_if_absent()
+    maintain.load_under_limits(TB.history(spark, tables_dir), table, spec, f"{run}/refused")
+    return table.read()
+
+
+def backfill_risk_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set the high-value flag on stored rows that lack one; the table is read back after the rewrite."""
+    run = new_run_dir(spark, "backfill_risk_flag")
+    table = FactTable(spark, f"{run}/table", base_paths=(TB.table_path(tables_dir, "txn_history"),))
+    maintain.backfill_risk_flag(table)
+    return table.read()
+
+
+def monthly_run(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
+    """Audit and load the batch, then report the top fraud categories and hours of the table as loaded.
+
+    The report, the load's counts and the issues per rule are written beside the ledger.
+    """
+    run = new_run_dir(spark, "monthly_run")
+    spec = read_field_spec(TB.field_spec(spark, tables_dir))
+    table = FactTable(spark, f"{run}/table", base_paths=(TB.table_path(tables_dir, "txn_history"),))
+    batch = TB.landing(spark, tables_dir)
+    result = audit_load.audit_and_load(batch, table, spec, run_ts, run, digest=False)
+    issues = read_csv_sink(spark, result.ledger_path, LEDGER_SCHEMA).groupBy("error_type").count()
+    loaded = spark.createDataFrame([("rows appended", result.appended_rows), ("rows offered", batch.count())], "error_type string, count long")
+    write_csv_sink(issues.union(loaded).toDF("what", "rows"), f"{run}/counts")
+    maintain.largest_losses(table.read()).write.parquet(f"{run}/digest")
+    return spark.read.parquet(f"{run}/digest")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
+    """Load the batch and bring the stored summary up to date from the appended rows alone."""
+    run = new_run_dir(spark, "dashboard_refresh")
+    spec = read_field_spec(TB.field_spec(spark, tables_dir))
+    table = FactTable(spark, f"{run}/table", base_paths=(TB.table_path(tables_dir, "txn_history"),))
+    summary = FactTable(spark, f"{run}/summary", schema=maintain.SUMMARY_SCHEMA, index_col="total_transactions")
+    summary.replace(maintain.summarise(table.read()))
+    result = audit_load.audit_and_load(TB.landing(spark, tables_dir), table, spec, run_ts, run, digest=False)
+    if result.appended_path:
+        maintain.add_to_summary(summary, table.read_version(result.appended_path))
+    return summary.read()
+
+
+# Card authorisation log and deliveries -----------------------------------------------
+
+def card_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.card_velocity(TB.read_table(spark, tables_dir, "card_auths"))
+
+
+def merchant_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.merchant_category_drift(TB.read_table(spark, tables_dir, "card_auths"))
+
+
+def fraud_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.fraud_episodes(TB.read_table(spark, tables_dir, "card_auths"))
+
+
+def duplicate_content_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PR.duplicate_content_by_file(TB.landing(spark, tables_dir))

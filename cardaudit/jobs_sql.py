@@ -540,3 +540,68 @@ EXPECTED_SQL.update({
     "executive_digest": EXECUTIVE_DIGEST,
     "typed_landing": TYPED_LANDING,
 })
+
+
+# Card authorisation log, deliveries and table upkeep ---------------------------------
+
+CARD_VELOCITY = (
+    f"WITH h AS (SELECT cc_num, date_trunc('hour', auth_time) AS txn_hour, {_measures(rate=False)} FROM card_auths "
+    "WHERE cc_num IS NOT NULL AND auth_time IS NOT NULL GROUP BY 1, 2) "
+    "SELECT *, median(total_transactions) OVER (PARTITION BY cc_num)::DOUBLE AS median_transactions, "
+    "total_transactions > 3 * median(total_transactions) OVER (PARTITION BY cc_num) AS is_burst FROM h"
+)
+MERCHANT_CATEGORY_DRIFT = (
+    "WITH c AS (SELECT merchant, date_trunc('month', auth_time)::DATE AS txn_month, category, COUNT(*)::BIGINT AS total_transactions "
+    "FROM card_auths WHERE auth_time IS NOT NULL GROUP BY ALL), "
+    "m AS (SELECT merchant, txn_month, SUM(total_transactions)::BIGINT AS n, "
+    "lag(txn_month) OVER (PARTITION BY merchant ORDER BY txn_month) AS before FROM c GROUP BY 1, 2) "
+    f"SELECT c.merchant, c.txn_month, c.category, c.total_transactions, {_pct('c.total_transactions', 'm.n')} AS share_percentage, "
+    f"CASE WHEN m.before IS NOT NULL THEN {_pct('COALESCE(p.total_transactions, 0)', 'b.n')} END AS previous_share_percentage "
+    "FROM c JOIN m ON c.merchant IS NOT DISTINCT FROM m.merchant AND c.txn_month = m.txn_month "
+    "LEFT JOIN m b ON b.merchant IS NOT DISTINCT FROM m.merchant AND b.txn_month = m.before "
+    "LEFT JOIN c p ON p.merchant IS NOT DISTINCT FROM m.merchant AND p.txn_month = m.before "
+    "AND p.category IS NOT DISTINCT FROM c.category"
+)
+FRAUD_EPISODES = (
+    "WITH f AS (SELECT *, row_number() OVER (PARTITION BY cc_num ORDER BY auth_time) AS place FROM card_auths "
+    "WHERE is_fraud = 1 AND cc_num IS NOT NULL AND auth_time IS NOT NULL), "
+    "g AS (SELECT f.*, CASE WHEN p.auth_time >= f.auth_time - INTERVAL 8 HOUR THEN 0 ELSE 1 END AS opens "
+    "FROM f LEFT JOIN f p ON p.cc_num = f.cc_num AND p.place = f.place - 1), "
+    "e AS (SELECT *, SUM(opens) OVER (PARTITION BY cc_num ORDER BY place) AS episode FROM g) "
+    "SELECT cc_num, MIN(auth_time) AS episode_start, MAX(auth_time) AS episode_end, COUNT(*)::BIGINT AS fraud_cases, "
+    f"{_LOSS} AS total_stolen_amount, MAX(amt) AS largest_amount, COUNT(*) FILTER (WHERE amt > 1000) = 0 AS below_limit "
+    "FROM e GROUP BY cc_num, episode"
+)
+_FIELDS = ("trans_date_trans_time, cc_num, merchant, category, amt, first, last, gender, street, city, state, zip, lat, "
+           "long, city_pop, job, dob, trans_num, unix_time, merch_lat, merch_long, is_fraud")
+DUPLICATE_CONTENT_BY_FILE = (
+    f"WITH l AS (SELECT src_file, row_idx, ROW({_FIELDS})::VARCHAR AS content, COUNT(*) AS n FROM txn_landing GROUP BY ALL), "
+    "s AS (SELECT src_file, regexp_extract(src_file, '^tx_([0-9]{4}_[0-9]{2})_(.+)[.]csv$', 1) AS month, "
+    "regexp_extract(src_file, '^tx_([0-9]{4}_[0-9]{2})_(.+)[.]csv$', 2) AS node FROM l GROUP BY 1), "
+    "p AS (SELECT src_file, CASE WHEN month <> '' THEN lag(src_file) OVER (PARTITION BY node ORDER BY month) END AS before FROM s), "
+    "m AS (SELECT l.*, EXISTS (SELECT 1 FROM l o WHERE o.src_file = p.before AND o.content = l.content) AS old, "
+    "row_number() OVER (PARTITION BY l.src_file, l.content ORDER BY row_idx) AS place FROM l JOIN p USING (src_file)) "
+    "SELECT src_file, SUM(n)::BIGINT AS rows, COUNT(*)::BIGINT AS lines, COUNT(*) FILTER (WHERE old)::BIGINT AS copies_of_previous, "
+    "COUNT(*) FILTER (WHERE NOT old AND place > 1)::BIGINT AS copies_within FROM m GROUP BY 1"
+)
+PREVIEW_ROWS = "SELECT trans_date_trans_time, cc_num, merchant, amt FROM txn_landing ORDER BY src_file, row_idx LIMIT 5"
+BACKFILL_RISK_FLAG = (
+    "SELECT * REPLACE (COALESCE(high_value_risk, CASE WHEN amt > 1000 THEN 1 ELSE 0 END)::INT AS high_value_risk) FROM txn_history"
+)
+FACT_TABLE_CREATE = (
+    "SELECT * FROM txn_history WHERE index IS NOT NULL AND trans_num IS NOT NULL AND "
+    + " AND ".join(
+        f"COALESCE(length({c}) <= (SELECT max_length FROM field_spec WHERE column_name = '{c}'), TRUE)"
+        for c in ("merchant", "category", "first_name", "last_name", "gender", "street", "city", "state", "job", "trans_num"))
+    + " QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY index) = 1"
+)
+
+EXPECTED_SQL |= {
+    "card_velocity": CARD_VELOCITY,
+    "merchant_category_drift": MERCHANT_CATEGORY_DRIFT,
+    "fraud_episodes": FRAUD_EPISODES,
+    "duplicate_content_by_file": DUPLICATE_CONTENT_BY_FILE,
+    "preview_rows": PREVIEW_ROWS,
+    "backfill_risk_flag": BACKFILL_RISK_FLAG,
+    "fact_table_create": FACT_TABLE_CREATE,
+}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..functions import formatting as fmt
-from ..schema import FILE_COL, RAW_FIELDS
+from ..schema import FILE_COL, RAW_FIELDS, ROW_COL
 
 HIGH_VALUE_THRESHOLD = 1000
 
@@ -164,3 +164,25 @@ def preview_rows(batch: DataFrame, columns: list[str], n: int = 5) -> DataFrame:
     and keeps only n rows per task.
     """
     return batch.orderBy(FILE_COL, "row_idx").limit(n).select(*columns)
+
+
+def duplicate_content_by_file(batch: DataFrame) -> DataFrame:
+    """Per file: rows, lines, lines copied from the same node's file before, and copies within the file.
+
+    Rows at the same position are one line, read more than once.  Lines are
+    counted per file and content first, so a file full of blank lines is one row.
+    """
+    fields = [c for c in RAW_FIELDS if c in batch.columns]
+    content = F.sha2(F.to_json(F.struct(*fields)), 256).alias("content")
+    lines = batch.groupBy(FILE_COL, ROW_COL, content).agg(F.count(F.lit(1)).alias("read"))
+    found = lines.groupBy(FILE_COL, "content").agg(F.count(F.lit(1)).alias("lines"), F.sum("read").alias("rows"))
+    part = lambda i: F.regexp_extract(FILE_COL, r"^tx_(\d{4}_\d{2})_(.+)\.csv$", i)
+    # One row per file.
+    files = batch.select(FILE_COL).distinct().where(part(1) != "").select(
+        FILE_COL, F.lag(FILE_COL).over(Window.partitionBy(part(2)).orderBy(part(1))).alias("before"))
+    earlier = found.select(F.col(FILE_COL).alias("before"), "content", F.lit(True).alias("copied"))
+    both = found.join(files, FILE_COL, "left").join(earlier, ["before", "content"], "left")
+    return both.groupBy(FILE_COL).agg(
+        F.sum("rows").alias("rows"), F.sum("lines").alias("lines"),
+        F.sum(F.when(F.col("copied"), F.col("lines")).otherwise(0)).alias("copies_of_previous"),
+        F.sum(F.when(F.col("copied"), 0).otherwise(F.col("lines") - 1)).alias("copies_within"))

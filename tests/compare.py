@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("txn_landing", "txn_history", "dq_issue_log", "field_spec")
+TABLES = ("txn_landing", "txn_history", "dq_issue_log", "field_spec", "card_auths")
 
 
 def duck(tables_dir: str):
