@@ -9,8 +9,7 @@ sequence is opened only when no open one has room.
 
 Pieces are dealt at random into blocks of about ``BLOCK`` pieces, and each
 block is packed on its own, longest piece first.  Within a block the packer
-keeps only the open sequences, so memory does not grow with the block, and a
-block leaves a handful of partly filled sequences behind.
+keeps only the open sequences, so memory does not grow with the block.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from pyspark.sql import types as T
 from .texts import slices
 from .word_ids import word_ids
 
-#: Pieces packed together.  A block wastes about a dozen sequences.
-BLOCK = 20_000
+#: Pieces packed together, about; each block leaves about one sequence in part empty.
+BLOCK = 5_000
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0,
