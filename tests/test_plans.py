@@ -54,3 +54,28 @@ def test_stored_keys_are_dropped_by_one_join_on_the_key_column(spark, data_root)
     assert KY.drop_stored_keys(rows, stored).count() == 50 - 17
     scan = KY.drop_stored_keys(rows, TB.history(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<trans_num:string>" in scan
+
+
+def test_many_identical_rows_are_spread_and_ranked_once(spark):
+    from .rows import raw_batch
+
+    ranked = Q.with_copy_rank(raw_batch(spark, [{}] * 300 + [{"trans_num": "other"}]))
+    rows = ranked.collect()
+    assert sorted(r.row_idx for r in rows if r._copy_rank == 1) == [0, 300]
+    assert len(rows) == 301 and {r._copy_rank for r in rows} == {1, 2}
+    assert "_salt" in plan(ranked)
+
+
+def test_rows_without_a_time_are_spread_over_files(spark, work_dir):
+    from cardaudit.schema import STORED_SCHEMA
+    from cardaudit.sources.month_store import write_month_partitioned
+
+    empty = spark.range(4000).select("id", *(F.lit(None).cast(f.dataType).alias(f.name) for f in STORED_SCHEMA.fields[1:]))
+    # Small partitions would be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_month_partitioned(empty.withColumnRenamed("id", "index"), f"{work_dir}/store")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    per_file = [r["count"] for r in spark.read.parquet(f"{work_dir}/store").groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 4000 and len(per_file) > 1 and max(per_file) < 2000
