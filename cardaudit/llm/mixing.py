@@ -92,10 +92,11 @@ def mix(docs: DataFrame, max_passes: float | None = 2.0, target_entropy: float |
     found = keyed.groupBy("_key").agg(F.sum("_size"), F.count("*")).orderBy("_key").collect()
     sizes = [n for _, n, _ in found]
     weights = tempered(sizes, exponent_for(sizes, max_passes, target_entropy, budget))
-    plan = docs.sparkSession.createDataFrame(
+    # It goes back to every task, so that documents are not shuffled by source, which would gather a large source in one.
+    plan = F.broadcast(docs.sparkSession.createDataFrame(
         [(key, int(times + 1e-9), int((times + 1e-9) % 1 * n), max(1, round(rows / BLOCK_ROWS)))
          for (key, n, rows), times in zip(found, passes(sizes, weights, budget))],
-        "_key string, _whole int, _rest long, _blocks long")
+        "_key string, _whole int, _rest long, _blocks long"))
     dealt = keyed.join(plan, "_key").withColumn("_block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_blocks")))
 
     # The last pass: blocks in a random order, whole ones up to the rest of the budget, one in part.
