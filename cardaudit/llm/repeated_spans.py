@@ -101,8 +101,10 @@ def repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     found = staged(docs.where(F.col(id_col).isNotNull()).select(id_col, text_col).mapInArrow(
         read, f"code long, doc_id {id_type}, sentence int, sentences int, again boolean"), "spans")
-    repeated = found.groupBy("code").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("times")).where("times > 1")
-    return (found.join(repeated.drop("times"), "code").where("again or doc_id <> keeper")
+    # Stored, so that the join below has a shuffle of its own, in which Spark can split a span that very many texts have.
+    repeated = staged(found.groupBy("code").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("times"))
+                      .where("times > 1").drop("times"), "repeated-spans")
+    return (found.join(repeated, "code").where("again or doc_id <> keeper")
             .groupBy("doc_id").agg(F.collect_list(F.struct("sentence", "sentences")).alias("spans")))
 
 
