@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .staging import staged
 from .texts import slices, word_codes
 
-SHARD_ROWS, BLOCK = 20_000, 16
+SHARD_ROWS, BLOCK = 8_000, 64
 #: BM25's saturation of repeated terms and its correction for long documents.
 K1, B = 1.2, 0.75
 PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
@@ -55,50 +55,48 @@ def spans(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """Term impacts of a shard's documents, by document and as block maxima by term."""
+    """A shard's postings by term and document, and the largest impact of each term in each block."""
 
     def __init__(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, size: int, mean_length: float):
         length = np.bincount(text, count, size)
+        damping = (K1 * (1 - B + B * length / mean_length)).astype(np.float32)
+        impact = count * np.float32(K1 + 1) / (count + damping[text])
+        order = np.argsort(term, kind="stable")  # documents stay in order within a term
+        self.doc, self.impact, term = text[order], impact[order], term[order]
+        del order, impact
+        fresh = np.r_[True, term[1:] != term[:-1]][: len(term)]
+        self.terms, number = term[fresh], np.cumsum(fresh, dtype=np.int32) - 1
+        block = self.doc // BLOCK
+        start = np.flatnonzero(np.r_[True, (number[1:] != number[:-1]) | (block[1:] != block[:-1])][: len(number)])
+        self.most = np.maximum.reduceat(self.impact, start) if len(start) else self.impact
+        self.block, self.start = block[start], np.r_[start, len(number)]
+        self.by_term = np.searchsorted(number[start], np.arange(len(self.terms) + 1))
         self.size = size
-        self.impact = (count * (K1 + 1) / (count + K1 * (1 - B + B * length[text] / mean_length))).astype(np.float32)
-        self.terms, self.term = np.unique(term, return_inverse=True)
-        self.first = np.searchsorted(text, np.arange(size + 1))
-        self.weight = np.zeros(len(self.terms))
-        order = np.lexsort((text, self.term))
-        group = self.term[order] * (size // BLOCK + 1) + text[order] // BLOCK
-        start = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else np.array([], int)
-        self.most = np.maximum.reduceat(self.impact[order], start) if len(start) else np.array([])
-        self.block = text[order][start] // BLOCK
-        self.by_term = np.searchsorted(self.term[order][start], np.arange(len(self.terms) + 1))
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents that share a term with the query, and their scores; the best ``k`` and their ties are among them."""
-        place = np.searchsorted(self.terms, terms)
-        known = place < len(self.terms)
-        known[known] = self.terms[place[known]] == terms[known]
-        place, weights = place[known], weights[known]
-        begin, end = self.by_term[place], self.by_term[place + 1]
-        at = spans(begin, end)
-        bound = np.bincount(self.block[at], self.most[at] * np.repeat(weights, end - begin), self.size // BLOCK + 1)
-        order = np.argsort(-bound, kind="stable")
-        order = order[: np.count_nonzero(bound)]
-        self.weight[place] = weights
-        found, scores, threshold, done, step = [], [], 0.0, 0, 8
-        while done < len(order) and bound[order[done]] >= threshold * (1 - 1e-6):
-            some = np.sort(order[done : done + step])
-            docs = spans(some * BLOCK, np.minimum(some * BLOCK + BLOCK, self.size))
-            docs = docs[self.first[docs + 1] > self.first[docs]]
-            entries = spans(self.first[docs], self.first[docs + 1])
-            starts = np.r_[0, np.cumsum(self.first[docs + 1] - self.first[docs])[:-1]]
-            score = np.add.reduceat(self.weight[self.term[entries]] * self.impact[entries], starts)
-            found.append(docs[score > 0])
-            scores.append(score[score > 0])
-            done, step = done + step, step * 2
-            all_scores = np.concatenate(scores)
-            if len(all_scores) >= k:
-                threshold = np.partition(all_scores, -k)[-k]
-        self.weight[place] = 0
-        return (np.concatenate(found), np.concatenate(scores)) if found else (np.array([], int), np.array([]))
+        place = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
+        known = self.terms[place] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        begin, end = self.by_term[place[known]], self.by_term[place[known] + 1]
+        at, weight = spans(begin, end), np.repeat(weights[known], end - begin)
+        block = self.block[at]
+        bound = np.bincount(block, self.most[at] * weight, self.size // BLOCK + 1)
+        scores, done, threshold = np.zeros(self.size), np.zeros(len(bound), bool), 0.0
+        for first in (2 * k, 20 * k, len(bound)):
+            # The highest bounds first; then only blocks that can still hold one of the best.
+            some = np.argpartition(-bound, min(first, len(bound)) - 1)[:first]
+            chosen = np.zeros(len(bound), bool)
+            chosen[some] = True
+            chosen &= ~done & (bound > 0) & (bound >= threshold * (1 - 1e-6))
+            done |= chosen
+            take = chosen[block]
+            low, high = self.start[at[take]], self.start[at[take] + 1]
+            postings = spans(low, high)
+            scores += np.bincount(self.doc[postings], self.impact[postings] * np.repeat(weight[take], high - low), self.size)
+            if self.size >= k:
+                threshold = np.partition(scores, -k)[-k]
+        found = np.flatnonzero(scores)
+        return found, scores[found]
 
 
 def weighted_queries(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, float]:
@@ -143,9 +141,10 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     doc_type, query_type = docs.schema["doc_id"].dataType.simpleString(), queries.schema["query_id"].dataType.simpleString()
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)).cast("int").alias("shard"), "text", "doc_id",
-        F.lit(None).cast(query_type).alias("query_id"), F.lit(None).cast("array<struct<term:bigint,weight:double>>").alias("terms"))
+        F.lit(None).cast(query_type).alias("query_id"), F.lit(None).cast("array<bigint>").alias("terms"),
+        F.lit(None).cast("array<float>").alias("weights"))
     asked = weighted.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(None).cast("string").alias("text"),
-                            F.lit(None).cast(doc_type).alias("doc_id"), "query_id", "terms")
+                            F.lit(None).cast(doc_type).alias("doc_id"), "query_id", "terms.term", F.col("terms.weight").cast("array<float>"))
     together = rows.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", F.col("terms").isNotNull())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,17 +160,19 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
                         shard, parts, ids, size, index = numbers[a], [], [], 0, None
                     if not asks[a]:
                         text, term, count = term_counts(run.column(1))
-                        parts.append((text + size, term, count))
+                        parts.append(((text + size).astype(np.int32), term, count.astype(np.float32)))
                         ids.append(run.column(2))
                         size += len(run)
                         continue
                     if not size:
                         continue
                     if index is None:
-                        index = Index(*map(np.concatenate, zip(*parts)), size, mean_length)
-                        parts, ids = [], pa.concat_arrays(ids)
-                    for query, terms in zip(run.column(3), run.column(4)):
-                        found, scores = index.best(terms.values.field("term").to_numpy(), terms.values.field("weight").to_numpy(), k)
+                        columns = [np.concatenate(c) for c in zip(*parts)]
+                        parts.clear()
+                        index, ids = Index(*columns, size, mean_length), pa.concat_arrays(ids)
+                        del columns
+                    for query, terms, weights in zip(run.column(3), run.column(4), run.column(5)):
+                        found, scores = index.best(terms.values.to_numpy(), weights.values.to_numpy(), k)
                         if len(found) > k:  # every tie with the last one stays, ids decide later
                             some = scores >= np.partition(scores, -k)[-k]
                             found, scores = found[some], scores[some]
