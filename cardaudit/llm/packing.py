@@ -27,6 +27,8 @@ from .word_ids import word_ids
 
 #: Pieces packed together, about; each block leaves about one sequence in part empty.
 BLOCK = 5_000
+#: Bytes of text tokenised at once; larger runs repeat more words, which are encoded once.
+TOKENISED_BYTES = 16 << 20
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0,
@@ -46,7 +48,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(vocabulary)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, TOKENISED_BYTES):
                 ids, first = encoder.texts(part.column(1))
                 ends = np.arange(1, len(first))
                 ids = np.insert(ids, first[1:], end_id).astype("<u4")  # each text's closing id

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words remembered per Python worker (about 25 MB), and pieces of words (about 40 MB).
-WORDS_REMEMBERED, PIECES_REMEMBERED = 600_000, 300_000
+#: Words remembered per Python worker (about 50 MB), and pieces of words (about 80 MB).
+WORDS_REMEMBERED, PIECES_REMEMBERED = 1_200_000, 600_000
 
 
 class WordIds:
