@@ -1,10 +1,11 @@
 """Remove passages that earlier documents already have.
 
-Texts are cut into sentences, and from each sentence on, the shortest run of
-sentences that is long enough to matter is hashed.  A hash that occurs more
-than once in the corpus marks a repeated span.  The first document with the
-span, by id, keeps it, at its first place; everywhere else all its sentences
-are removed.  Spans overlap, so a passage of any length goes as a whole.
+Texts are cut into sentences, and for each sentence, the shortest runs of
+sentences that begin or end with it and are long enough to matter are hashed.
+A hash that occurs more than once in the corpus marks a repeated span.  The
+first document with the span, by id, keeps it, at its first place; everywhere
+else all its sentences are removed.  Spans overlap, and those that end with a
+sentence reach a passage's short last ones, so a passage goes as a whole.
 """
 
 from __future__ import annotations
@@ -65,10 +66,17 @@ def spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     total = np.r_[0, np.cumsum(words)]
     number = np.arange(len(words))
     reach = lambda least: np.searchsorted(total, total[:-1] + least)
+    back = lambda least: np.searchsorted(total, total[1:] - least, "right") - 1
     end = np.minimum(np.maximum(number + 2, reach(SPAN_WORDS)), reach(LONG_WORDS))
+    start = np.maximum(np.minimum(number - 1, back(SPAN_WORDS)), back(LONG_WORDS))
     text = np.repeat(np.arange(len(texts)), np.diff(opening))
-    whole = end <= opening[text + 1]
-    number, end, text = number[whole], end[whole], text[whole]
+    onward, backward = end <= opening[text + 1], start >= opening[text]
+    # The shortest run from a sentence on is often the shortest one up to its last sentence too.
+    backward[backward] = end[start[backward]] != number[backward] + 1
+    text = np.r_[text[onward], text[backward]]
+    number, end = np.r_[number[onward], start[backward]], np.r_[end[onward], number[backward] + 1]
+    order = np.lexsort((end, number))
+    number, end, text = number[order], end[order], text[order]
     code = np.zeros(len(number), np.uint64)
     for step in range(int((end - number).max(initial=0))):
         more = number + step < end

@@ -25,14 +25,14 @@ def without_repeats(texts):
     for i in sorted(texts):
         parts = split(texts[i])
         words = [len(p.split()) for p in parts]
-        for start in range(len(parts)):
-            for end in range(start + 1, len(parts) + 1):
-                n = sum(words[start:end])
-                if n >= LONG_WORDS or (n >= SPAN_WORDS and end - start > 1):
-                    span = tuple(p.strip() for p in parts[start:end])
-                    seen.setdefault(span, (i, start))
-                    found.setdefault(i, []).append((span, start, end))
-                    break
+        enough = lambda a, b: sum(words[a:b]) >= LONG_WORDS or (sum(words[a:b]) >= SPAN_WORDS and b - a > 1)
+        places = range(len(parts) + 1)
+        runs = {next(((a, b) for b in places[a + 1 :] if enough(a, b)), None) for a in places}
+        runs |= {next(((a, b) for a in reversed(places[:b]) if enough(a, b)), None) for b in places}
+        for start, end in sorted(runs - {None}):
+            span = tuple(p.strip() for p in parts[start:end])
+            seen.setdefault(span, (i, start))
+            found.setdefault(i, []).append((span, start, end))
     out = {}
     for i in texts:
         gone = {k for span, a, b in found.get(i, []) if seen[span] != (i, a) for k in range(a, b)}
@@ -81,6 +81,16 @@ def test_equals_looking_up_every_span(spark):
     assert sum(n > 0 for _, n in expected.values()) > 40
 
 
+def test_short_last_sentences_go_with_their_passage(spark):
+    words = iter(range(1000))
+    sentence = lambda n: " ".join(f"w{next(words)}" for _ in range(n)) + "."
+    passage = " ".join(map(sentence, (12, 12, 3, 3)))
+    new = [sentence(9), sentence(8)]
+    frame = spark.createDataFrame([(1, passage), (2, passage), (3, f"{new[0]}\n{passage}\n{new[1]}")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_sentences) for r in remove_repeated_spans(frame).collect()}
+    assert got == {1: (passage, 0), 2: ("", 4), 3: (f"{new[0]}\n{new[1]}", 4)}
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     text = " ".join(f"word{k}" for k in range(60)) + "."
     frame = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
