@@ -95,25 +95,28 @@ def _again(code: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``spans``, its repeated spans as (first sentence, number of sentences), where it has any."""
+    """``doc_id``, ``text_hash`` and ``spans``, the text's repeated spans as (first sentence, number of sentences).
+
+    Only texts with such spans are listed.  The hash tells apart different texts with the same id.
+    """
     id_type = docs.schema[id_col].dataType.simpleString()
-    names = ["code", "doc_id", "sentence", "sentences", "again"]
+    names = ["code", "doc_id", "text_hash", "sentence", "sentences", "again"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 code, text, sentence, count = spans(part.column(1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(code), part.column(0).take(pa.array(text)), pa.array(sentence, pa.int32()),
-                     pa.array(count, pa.int32()), pa.array(_again(code, text))], names=names)
+                    [pa.array(code), part.column(0).take(pa.array(text)), part.column(2).take(pa.array(text)),
+                     pa.array(sentence, pa.int32()), pa.array(count, pa.int32()), pa.array(_again(code, text))], names=names)
 
-    found = staged(docs.where(F.col(id_col).isNotNull()).select(id_col, text_col).mapInArrow(
-        read, f"code long, doc_id {id_type}, sentence int, sentences int, again boolean"), "spans")
+    found = staged(docs.where(F.col(id_col).isNotNull()).select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(
+        read, f"code long, doc_id {id_type}, text_hash long, sentence int, sentences int, again boolean"), "spans")
     # Stored, so that the join below has a shuffle of its own, in which Spark can split a span that very many texts have.
     repeated = staged(found.groupBy("code").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("times"))
                       .where("times > 1").drop("times"), "repeated-spans")
     return (found.join(repeated, "code").where("again or doc_id <> keeper")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("sentence", "sentences")).alias("spans")))
+            .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("sentence", "sentences")).alias("spans")))
 
 
 def _cut(texts: pa.Array, found: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -139,8 +142,9 @@ def remove_repeated_spans(docs: DataFrame, name: str = "removed_sentences") -> D
 
     Texts without a repeated span stay as they are, nulls included.  Of a
     text that occurs several times the smallest ``doc_id`` keeps it, and the
-    others lose it.  Rows with the same id count as one document, and rows
-    without an id neither lose text nor make others lose it.
+    others lose it.  Rows with the same id count as one document, whose texts
+    do not make each other lose anything, and rows without an id neither lose
+    text nor make others lose it.
     """
     columns = [c for c in docs.columns if c != name]
     order = ["doc_id", "text", *(c for c in columns if c not in ("doc_id", "text"))]
@@ -154,4 +158,5 @@ def remove_repeated_spans(docs: DataFrame, name: str = "removed_sentences") -> D
                 yield pa.RecordBatch.from_arrays([part.column(0), text, *rest, removed], names=schema.names)
 
     plain = docs.select(order).toDF("doc_id", "text", *(f"column{k}" for k in range(2, len(order))))
-    return plain.join(repeated_sentences(docs), "doc_id", "left").mapInArrow(cut, schema).select(*columns, name)
+    found = plain.withColumn("text_hash", F.xxhash64("text")).join(repeated_sentences(docs), ["doc_id", "text_hash"], "left")
+    return found.drop("text_hash").mapInArrow(cut, schema).select(*columns, name)

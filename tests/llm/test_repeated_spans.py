@@ -97,3 +97,14 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     got = sorted((str(r.doc_id), r.text) for r in remove_repeated_spans(frame).collect())
     assert got == [("1", text), ("1", text), ("2", ""), ("None", text)]
     assert remove_repeated_spans(frame.limit(0)).collect() == []
+
+
+def test_different_texts_with_one_id_lose_their_own_spans(spark):
+    words = iter(range(1000))
+    sentence = lambda n: " ".join(f"w{next(words)}" for _ in range(n)) + "."
+    passage, new = " ".join(map(sentence, (12, 12, 12))), [sentence(9) for _ in range(12)]
+    long = " ".join(new[:8]) + "\n"
+    rows = [(1, passage), (2, long + passage), (2, new[8]), (3, " ".join(new[9:]))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted(map(tuple, remove_repeated_spans(frame).collect()))
+    assert got == sorted([(1, passage, 0), (2, long, 3), (2, new[8], 0), (3, rows[3][1], 0)])
