@@ -31,12 +31,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id, once.
 
-    Rows without an id cannot stand for a group and stay as they are.
+    Different texts with the same id are different documents.  Rows without
+    an id cannot stand for a group and stay as they are.
     """
-    found = simhash.near_duplicates(docs, shingle=3, radius=3)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    again = Window.partitionBy("doc_id").orderBy(F.length("text"))
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(again)).where("_copy = 1")
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    found = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, radius=3)
+    first = found.where("doc_id = component_id").select("doc_id.*").distinct()
+    again = Window.partitionBy("doc_id", "_text_hash").orderBy("doc_id")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    kept = hashed.join(first.withColumnRenamed("text_hash", "_text_hash"), ["doc_id", "_text_hash"], "left_semi")
+    kept = kept.withColumn("_copy", F.row_number().over(again)).where("_copy = 1")
     return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 

@@ -55,6 +55,15 @@ def test_each_stage_takes_effect(spark, work_dir):
     assert all(len(np.frombuffer(r.tokens, "<u4")) == r.length for r in rows)
 
 
+def test_unrelated_texts_with_one_id_are_no_near_duplicates(spark, work_dir):
+    docs, _, _ = corpus()
+    one, other = docs[0][1], docs[4][1]
+    rows = [(5, one), (5, other), (5, one), (6, other), (None, one)]
+    frame = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in rows], COLUMNS)
+    got = Counter((r.doc_id, r.text) for r in dict(STAGES)["near duplicates"](spark, frame, work_dir).collect())
+    assert got == Counter([(5, one), (5, other), (None, one)])
+
+
 def test_odd_rows(spark, work_dir):
     docs, labels, _ = corpus()
     odd = [(None, docs[0][1], None, None, None), (900, None, None, "x", None), (901, "", "en", "x", 0), (0, *docs[0][1:]),
