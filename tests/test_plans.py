@@ -79,3 +79,19 @@ def test_rows_without_a_time_are_spread_over_files(spark, work_dir):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     per_file = [r["count"] for r in spark.read.parquet(f"{work_dir}/store").groupBy(F.input_file_name()).count().collect()]
     assert sum(per_file) == 4000 and len(per_file) > 1 and max(per_file) < 2000
+
+
+def test_later_rows_of_a_very_common_key_are_spread(spark):
+    from cardaudit.operators import keys as KY
+
+    rows = spark.range(2000).select(F.lit("f").alias("src_file"), F.col("id").alias("row_idx"),
+                                    F.when(F.col("id") % 100 == 7, F.col("id").cast("string")).otherwise("hot").alias("trans_num"))
+    # Small partitions would be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = KY.later_rows_per_key(rows).select("row_idx", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.row_idx for r in got) == [k for k in range(1, 2000) if k % 100 != 7]
+    tasks = [r.task for r in got]
+    assert max(map(tasks.count, set(tasks))) < 1000
