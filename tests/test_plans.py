@@ -95,3 +95,15 @@ def test_later_rows_of_a_very_common_key_are_spread(spark):
     assert sorted(r.row_idx for r in got) == [k for k in range(1, 2000) if k % 100 != 7]
     tasks = [r.task for r in got]
     assert max(map(tasks.count, set(tasks))) < 1000
+
+
+def test_fraud_rows_of_a_card_are_combined_before_its_window(spark):
+    from cardaudit.operators.cards import fraud_episodes
+
+    auths = spark.range(9).selectExpr("7L as cc_num", "timestamp_ntz'2024-03-01 07:00:00' + make_dt_interval(0, int(id * id)) as auth_time",
+                                      "cast(id as decimal(10,2)) as amt", "1 as is_fraud")
+    got = sorted((r.episode_start.day, r.episode_start.hour, r.fraud_cases, int(r.total_stolen_amount)) for r in fraud_episodes(auths).collect())
+    # 0, 1, 4, 9, 16, 25, 36, 49 and 64 hours after seven o'clock; only up to 16 do at most eight lie between.
+    assert got == [(1, 7, 5, 10), (2, 8, 1, 5), (2, 19, 1, 6), (3, 8, 1, 7), (3, 23, 1, 8)]
+    steps = plan(fraud_episodes(auths))
+    assert steps.rindex("Aggregate(") > steps.rindex("Window [")
