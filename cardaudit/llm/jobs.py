@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cardaudit.sources.tables import read_table, spread
 
-from . import mixing, packing, quality_model, quality_rules, repeated_spans, search, sharding, simhash, toxicity, url_rules
+from . import mixing, packing, quality_model, quality_rules, repeated_spans, search, sharding, simhash, toxicity, url_rules, whitening
 from .labelled import held_out
 from .staging import staged
+from .vectors import usable, whole_numbers
 
 URL_RULES = [
     url_rules.Rule("allow", "com", "/"),
@@ -93,3 +94,9 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     queries = docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
     return search.top_documents(docs, queries, k=10)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding, its entries taken as 256ths."""
+    rows = read_table(spark, tables_dir, "embeddings").where(usable("embedding"))
+    return whitening.whitened(rows.select("vec_id", whole_numbers("embedding").alias("vector")))

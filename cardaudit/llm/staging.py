@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
+from cardaudit.sources.paths import remove_staged
 from cardaudit.sources.workspace import new_run_dir
 
 
@@ -16,3 +20,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def briefly_staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As :func:`staged`, for rows that nothing needs after the block: they are deleted at its end."""
+    path = new_run_dir(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_staged(df.sparkSession, path)
