@@ -18,7 +18,7 @@ from .operators import keys as KY
 from .operators import profiling as PR
 from .operators import quality as Q
 from .operators.conform import conform, read_field_spec, schema_gate
-from .plans import audit_load, maintain, reconcile, refresh, sequential, transform
+from .plans import audit_load, maintain, reconcile, refresh, sequential, summary, transform
 from .sources import month_store
 from .sources import tables as TB
 from .sources.csv_files import read_csv_sink, write_csv_sink
@@ -333,17 +333,23 @@ def monthly_run(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS
     return spark.read.parquet(f"{run}/digest")
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
-    """Load the batch and bring the stored summary up to date from the appended rows alone."""
-    run = new_run_dir(spark, "dashboard_refresh")
+def _load_and_summarise(spark: SparkSession, tables_dir: str, name: str, keys: tuple[str, ...], run_ts: str) -> DataFrame:
+    run = new_run_dir(spark, name)
     spec = read_field_spec(TB.field_spec(spark, tables_dir))
     table = FactTable(spark, f"{run}/table", base_paths=(TB.table_path(tables_dir, "txn_history"),))
-    summary = FactTable(spark, f"{run}/summary", schema=maintain.SUMMARY_SCHEMA, index_col="total_transactions")
-    summary.replace(maintain.summarise(table.read()))
-    result = audit_load.audit_and_load(TB.landing(spark, tables_dir), table, spec, run_ts, run, digest=False)
-    if result.appended_path:
-        maintain.add_to_summary(summary, table.read_version(result.appended_path))
-    return summary.read()
+    stored = summary.Summary(spark, f"{run}/summary", keys)
+    summary.load_and_summarise(TB.landing(spark, tables_dir), table, stored, spec, run_ts, run)
+    return stored.read()
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
+    """Load the batch and bring the stored summary up to date from the appended rows alone."""
+    return _load_and_summarise(spark, tables_dir, "dashboard_refresh", ("txn_month", "category", "state", "gender"), run_ts)
+
+
+def summary_by_merchant(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
+    """As :func:`dashboard_refresh`, per merchant, to drill down from a category."""
+    return _load_and_summarise(spark, tables_dir, "summary_by_merchant", ("txn_month", "category", "merchant"), run_ts)
 
 
 # Card authorisation log and deliveries -----------------------------------------------

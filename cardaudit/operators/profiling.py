@@ -7,9 +7,13 @@ conditional aggregates in a single ``agg`` and turned into rows with
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from functools import reduce
 from itertools import accumulate
+from math import inf
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
@@ -55,35 +59,52 @@ def column_profile(batch: DataFrame, fields=RAW_FIELDS) -> DataFrame:
     return rows.select("column_name", inferred.alias("inferred_type"), F.col("non_null").cast("bigint"))
 
 
-#: Value ranges that split the search for exact quartiles.
-QUANTILE_RANGES = 256
+#: Values kept by a quantile sketch, which misses a rank by far less than ``RANK_ERROR`` of the rows.
+SKETCH_SIZE, RANK_ERROR = 4_000, 0.002
+#: Rows around a quantile whose distinct values are brought to the driver.
+NEAR_ROWS = 200_000
 
 
-def exact_quantiles(values: DataFrame, at: tuple[float, ...]) -> list[float | None]:
-    """Quantiles of the column ``x``, interpolated between the two rows nearest to position p x (n - 1).
+def quantile_sketch(x: Column) -> Column:
+    return F.kll_sketch_agg_double(x, F.lit(SKETCH_SIZE))
 
-    Equal values are counted first.  A sketch cuts the distinct values into
-    ranges, the ranges' totals come to the driver, and each wanted row is
-    found by a running count inside its range, so no task sees all values.
+
+def exact_quantiles(values: DataFrame, at: tuple[float, ...], rows: int, sketch: bytearray, error: float = RANK_ERROR) -> list[float]:
+    """Quantiles of the column ``x``, interpolated between the two rows nearest to position p x (rows - 1).
+
+    ``at`` ascends, and ``sketch`` is one of all ``rows`` values, none of them
+    null.  It gives a narrow range around each quantile.  One pass then counts
+    the rows outside the ranges and the distinct values inside, which tell the
+    wanted rows exactly.  Ranges that hold too many rows are sketched again.
     """
-    counts = values.where("x is not null").groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-    cuts = counts.agg(F.percentile_approx("x", [k / QUANTILE_RANGES for k in range(1, QUANTILE_RANGES)], 10_000)).first()[0]
-    if not cuts:
-        return [None] * len(at)
-    ranged = counts.withColumn("part", F.size(F.filter(F.lit(sorted(set(cuts))), lambda c: c < F.col("x"))))
-    totals = dict(ranged.groupBy("part").agg(F.sum("n")).collect())
-    before = dict(zip(sorted(totals), accumulate((totals[p] for p in sorted(totals)), initial=0)))
-    rows = sum(totals.values())
-    spots = [p * (rows - 1) for p in at]
-    wanted = sorted({int(s) for s in spots} | {min(int(s) + 1, rows - 1) for s in spots})
-    holding = {max(p for p in before if before[p] <= row) for row in wanted}
-    start = F.element_at(F.create_map(*(F.lit(v) for p in holding for v in (p, before[p]))), F.col("part"))
-    upto = start + F.sum("n").over(Window.partitionBy("part").orderBy("x"))
-    found = ranged.where(F.col("part").isin(*holding)).withColumn("upto", upto).agg(
-        *(F.min(F.when(F.col("upto") > row, F.col("x"))) for row in wanted)).first()
-    value = dict(zip(wanted, found))
-    low = lambda s: value[int(s)]
-    return [low(s) + (value[min(int(s) + 1, rows - 1)] - low(s)) * (s - int(s)) for s in spots]
+    x, spots = F.col("x"), [p * (rows - 1) for p in at]
+    known = [(sketch, 0, rows)] * len(at)  # a sketch of some range, the rows below it and the rows in it
+    while True:
+        ends = [F.kll_sketch_get_quantile_double(F.lit(part), F.lit(min(max((int(s) + (miss > 0) - below) / size + miss, 0.0), 1.0)))
+                for s, (part, below, size) in zip(spots, known) for miss in (-error, error)]
+        bounds = values.sparkSession.sql("SELECT 1").select(*ends).first()
+        ranges = list(zip(bounds[::2], bounds[1::2]))
+        if max(size for _, _, size in known) * 2 * error <= NEAR_ROWS:
+            break
+        inner = [F.when(x.between(*r), x) for r in ranges]
+        found = values.agg(*(F.struct(quantile_sketch(v), F.count_if(x < r[0]), F.count(v)) for v, r in zip(inner, ranges))).first()
+        if any(not below <= s < below + size - 1 for s, (_, below, size) in zip(spots, found)) or list(map(tuple, found)) == known:
+            break
+        known = list(map(tuple, found))
+    near = reduce(or_, (x.between(*r) for r in ranges))
+    passed = sum(((x > high).cast("int") for _, high in ranges), F.lit(0))
+    counts = values.groupBy(F.when(near, x).alias("x"), F.when(~near, passed).alias("passed")).agg(F.count(F.lit(1)).alias("n")).collect()
+    inside = sorted((r.x, r.n) for r in counts if r.passed is None)
+    upto = list(accumulate(n for _, n in inside))
+    out = []
+    for i, spot in enumerate(spots):
+        outside = sum(r.n for r in counts if r.passed is not None and r.passed <= i)
+        two = [bisect_right(upto, row - outside) for row in (int(spot), min(int(spot) + 1, rows - 1))]
+        if int(spot) < outside or max(two) == len(inside) or inside[two[1]][0] > ranges[i][1]:
+            return exact_quantiles(values, at, rows, sketch, 4 * error)  # the sketch missed the range
+        low, high = (inside[k][0] for k in two)
+        out.append(low if low in (high, -inf) or spot == int(spot) else low + (high - low) * (spot - int(spot)))
+    return out
 
 
 def describe_amount(batch: DataFrame, amount: str = "amt") -> DataFrame:
@@ -97,10 +118,13 @@ def describe_amount(batch: DataFrame, amount: str = "amt") -> DataFrame:
     total = F.when(F.count(exact) == F.count(x), F.try_sum(exact))
     one = batch.agg(
         F.count(x).alias("count"), F.coalesce(total.cast("double") / F.count(x), F.avg(x)).alias("mean"),
-        F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
-    quartiles = exact_quantiles(batch.select(x.alias("x")), (0.25, 0.5, 0.75))
-    return one.select("count", "mean", "std", "min", *(
-        F.lit(q).cast("double").alias(n) for q, n in zip(quartiles, ("p25", "p50", "p75"))), "max")
+        F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"), quantile_sketch(x).alias("sketch")).first()
+    at = (0.25, 0.5, 0.75)
+    values = batch.select(x.alias("x")).where("x is not null")
+    quartiles = exact_quantiles(values, at, one["count"], one.sketch) if one["count"] else [None] * len(at)
+    return batch.sparkSession.createDataFrame(
+        [(one["count"], one.mean, one.std, one.min, *quartiles, one.max)],
+        "count long, mean double, std double, min double, p25 double, p50 double, p75 double, max double")
 
 
 def class_distribution(batch: DataFrame, label: str = "is_fraud") -> DataFrame:

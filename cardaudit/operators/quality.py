@@ -21,6 +21,8 @@ from ..schema import FILE_COL, KEY, RAW_FIELDS, ROW_COL
 HIGH_VALUE_THRESHOLD = 1000
 #: Parts over which one set of copies is dealt.
 SALTS = 64
+#: Repeated content hashes, 8 bytes each, that are sent to every task; more are joined by a shuffle.
+BROADCAST_HASHES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -122,22 +124,40 @@ def data_fields(batch: DataFrame) -> list[str]:
     return [c for c in RAW_FIELDS if c in batch.columns]
 
 
+def repeated_content(batch: DataFrame, content: Column) -> DataFrame:
+    """Content hashes that several rows have, as the column ``_content``, sent to every task if they are few."""
+    counts = batch.groupBy(content.alias("_content")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = counts.where("n > 1").select("_content")
+    found = repeated.limit(BROADCAST_HASHES + 1).toArrow()
+    if found.num_rows > BROADCAST_HASHES:
+        return repeated
+    return F.broadcast(batch.sparkSession.createDataFrame(found))
+
+
 def with_copy_rank(batch: DataFrame) -> DataFrame:
     """Add ``_copy_rank``: 1 for the earliest row of each set of copies, 2 for the others.
 
     Copies are equal in every data field (nulls match); the earliest by
-    (src_file, row_idx) is the original.  A set of copies is first dealt over
-    ``SALTS`` parts, whose earliest rows then meet, so even a dump full of
-    blank lines is never gathered in one task.
+    (src_file, row_idx) is the original.  Content hashes are counted first.
+    Only rows whose hash repeats can be copies and are compared by their
+    fields; all others are originals and stay where they are.  A set of copies
+    is first dealt over ``SALTS`` parts, whose earliest rows then meet, so even
+    a dump full of blank lines is never gathered in one task.
     """
     fields = data_fields(batch)
-    salted = batch.withColumn("_salt", F.pmod(F.xxhash64(FILE_COL, ROW_COL), F.lit(SALTS)))
+    content = F.xxhash64(*(F.coalesce(f, F.lit("\0")) for f in fields))
+    repeated = repeated_content(batch, content).withColumn("_suspect", F.lit(True))
+    marked = batch.withColumn("_content", content).join(repeated, "_content", "left").drop("_content")
+    unique = marked.where("_suspect is null").drop("_suspect").withColumn("_copy_rank", F.lit(1))
+    suspects = marked.where("_suspect").drop("_suspect")
+    salted = suspects.withColumn("_salt", F.pmod(F.xxhash64(FILE_COL, ROW_COL), F.lit(SALTS)))
     in_part = Window.partitionBy(*fields, "_salt").orderBy(FILE_COL, ROW_COL)
     ranked = salted.withColumn("_copy_rank", F.row_number().over(in_part))
     first = ranked.where("_copy_rank = 1").drop("_copy_rank", "_salt")
     rank = F.row_number().over(Window.partitionBy(*fields).orderBy(FILE_COL, ROW_COL))
     later = ranked.where("_copy_rank > 1").drop("_copy_rank", "_salt")
-    return first.withColumn("_copy_rank", F.least(rank, F.lit(2))).union(later.withColumn("_copy_rank", F.lit(2)))
+    return (unique.union(first.withColumn("_copy_rank", F.least(rank, F.lit(2))))
+            .union(later.withColumn("_copy_rank", F.lit(2))))
 
 
 def quarantine_rows(batch: DataFrame, threshold=HIGH_VALUE_THRESHOLD) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keep stored tables in order: create the fact table, fill in missing flags, update the summary."""
+"""Keep stored tables in order: create the fact table, fill in missing flags, report the largest losses."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.calendar import month_start
-from ..functions.measures import fraud_aggs, loss_sum
+from ..functions.measures import loss_sum
 from ..operators.conform import FieldRule
 from ..operators.keys import drop_stored_keys
 from ..operators.quality import HIGH_VALUE_THRESHOLD
@@ -15,12 +14,6 @@ from ..schema import KEY
 from ..sources.csv_files import write_csv_sink
 from ..sources.fact_table import FactTable
 
-SUMMARY_KEYS = ("txn_month", "category", "state", "gender")
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("txn_month", T.DateType()), *(T.StructField(c, T.StringType()) for c in SUMMARY_KEYS[1:]),
-    T.StructField("total_transactions", T.LongType()), T.StructField("total_fraud_cases", T.LongType()),
-    T.StructField("total_stolen_amount", T.DecimalType(20, 2))])
-
 
 def schema_of(spec: list[FieldRule]) -> T.StructType:
     """The table's columns in position order with their types."""
@@ -57,19 +50,6 @@ def backfill_risk_flag(table: FactTable, threshold: int = HIGH_VALUE_THRESHOLD)
     return missing
 
 
-def summarise(rows: DataFrame) -> DataFrame:
-    """Volume, fraud and loss per month, category, state and gender."""
-    keyed = rows.withColumn("txn_month", month_start())
-    return keyed.groupBy(*SUMMARY_KEYS).agg(*fraud_aggs())
-
-
-def add_to_summary(summary: FactTable, rows: DataFrame) -> None:
-    """Bring the stored summary up to date from new fact rows alone."""
-    both = summary.read().union(summarise(rows).select(*SUMMARY_SCHEMA.names))
-    totals = [F.sum(c).cast(SUMMARY_SCHEMA[c].dataType).alias(c) for c in SUMMARY_SCHEMA.names[len(SUMMARY_KEYS):]]
-    summary.replace(both.groupBy(*SUMMARY_KEYS).agg(*totals))
-
-
 def largest_losses(rows: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` categories and hours with the largest fraud loss, ranked within their section."""
     measures = [F.count(F.lit(1)).alias("transactions"), F.sum("is_fraud").cast("bigint").alias("cases"), loss_sum().alias("loss")]

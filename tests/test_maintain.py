@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardaudit import jobs
 from cardaudit.operators.conform import default_field_spec
 from cardaudit.plans import maintain
+from cardaudit.plans.summary import summarise
 from cardaudit.schema import STORED_SCHEMA
 from cardaudit.sources.fact_table import FactTable
 from cardaudit.streaming import jobs as streams
@@ -52,9 +53,10 @@ def test_summary_and_report_equal_those_of_the_whole_table(spark, data_root, fol
     tables = f"{data_root}/{folder}"
     new = jobs.audit_and_load(spark, tables)
     whole = new.union(spark.read.parquet(f"{tables}/txn_history.parquet").select(new.columns))
-    updated = jobs.dashboard_refresh(spark, tables)
-    ok, why = same_rows(updated.collect(), maintain.summarise(whole).select(updated.columns).collect())
-    assert ok, why
+    for job, keys in ((jobs.dashboard_refresh, 4), (jobs.summary_by_merchant, 3)):
+        updated = job(spark, tables)
+        ok, why = same_rows(updated.collect(), summarise(whole, tuple(updated.columns[:keys])).select(updated.columns).collect())
+        assert ok, why
     report = jobs.monthly_run(spark, tables).collect()
     for section, group in (("category", F.col("category")), ("hour", F.hour("trans_date_trans_time"))):
         fraud = F.coalesce(F.sum(F.when(F.col("is_fraud") == 1, F.col("amt"))), F.lit(0))

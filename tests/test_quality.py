@@ -1,5 +1,6 @@
 """Quality rules, ledger, copies and quarantine on hand-made edge rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardaudit.operators import keys as KY
@@ -110,3 +111,22 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, Q.batch_metrics(batch).collect()))
     b = sorted(map(tuple, Q.batch_metrics(batch.repartition(7)).collect()))
     assert a == b
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_copies_are_found_with_few_or_many_repeated_hashes(spark, monkeypatch, limit):
+    monkeypatch.setattr(Q, "BROADCAST_HASHES", limit)
+    rows = [{"trans_num": f"k{i % 7}", "city": None if i % 2 else "", "row_idx": i} for i in range(40)] + [{"trans_num": "z", "row_idx": 0}] * 3
+    ranked = Q.with_copy_rank(raw_batch(spark, rows)).collect()
+    assert len(ranked) == 43
+    first = {}
+    for r in sorted(ranked, key=lambda r: r.row_idx):
+        first.setdefault((r.trans_num, r.city), r.row_idx)
+    assert sorted((r.trans_num, r.row_idx) for r in ranked if r._copy_rank == 1) == sorted((k[0], v) for k, v in first.items())
+
+
+def test_quartiles_beside_infinite_amounts(spark):
+    from cardaudit.operators.profiling import describe_amount
+
+    got = describe_amount(raw_batch(spark, [{"amt": a} for a in ("1", "2", "3", "1e400", "1e400", "x", None)])).first()
+    assert (got["count"], got.p25, got.p50, got.p75) == (5, 2.0, 3.0, float("inf"))
