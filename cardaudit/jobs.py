@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 
 from .operators import analytics as A
 from .operators import cards
+from .operators import conform as conforming
+from .operators import drift
 from .operators import keys as KY
 from .operators import profiling as PR
 from .operators import quality as Q
+from .operators import segments
 from .operators.conform import conform, read_field_spec, schema_gate
-from .plans import audit_load, maintain, reconcile, refresh, sequential, summary, transform
+from .plans import audit_load, maintain, prepare, reconcile, refresh, sequential, summary, transform
 from .sources import month_store
 from .sources import tables as TB
 from .sources.csv_files import read_csv_sink, write_csv_sink
 from .sources.fact_table import FactTable
+from .sources.paths import remove_staged
 from .sources.workspace import new_run_dir
 from .schema import LEDGER_SCHEMA, STORED_SCHEMA
 
@@ -160,6 +164,15 @@ def stored_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.stored_column_profile(TB.history(spark, tables_dir))
 
 
+def fraud_segment_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten combinations of conditions that hold the most excess fraud, one after another."""
+    path = f"{new_run_dir(spark, 'fraud_segment_search')}/counts"
+    segments.condition_counts(TB.history(spark, tables_dir)).write.parquet(path)
+    found = segments.fraud_segments(spark.read.parquet(path))
+    remove_staged(spark, path)
+    return found
+
+
 # Raw batch: quality, keys and profiles ---------------------------------------------
 
 def issue_ledger(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
@@ -250,6 +263,31 @@ def typed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(TB.landing(spark, tables_dir), spec)
 
 
+def refused_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, which fields keep accepted rows out of the stored table."""
+    spec = read_field_spec(TB.field_spec(spark, tables_dir))
+    path = f"{new_run_dir(spark, 'refused_rows_report')}/typed"
+    typed = prepare.staged(conform(Q.clean_rows(TB.landing(spark, tables_dir)), spec), path)
+    return _kept(conforming.refused_rows_report(typed, spec), path)
+
+
+def batch_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column's values in the landing batch have moved from the stored table's."""
+    spec = read_field_spec(TB.field_spec(spark, tables_dir))
+    run, batch = new_run_dir(spark, "batch_drift_report"), TB.landing(spark, tables_dir)
+    typed = prepare.staged(conform(batch, spec), f"{run}/typed")
+    counts = drift.value_counts(typed, TB.history(spark, tables_dir), drift.compared_fields(batch, spec))
+    return _kept(drift.drift(prepare.staged(counts, f"{run}/counts")), f"{run}/typed", f"{run}/counts")
+
+
+def _kept(report: DataFrame, *staged: str) -> DataFrame:
+    """A report of a few rows, without the staged rows that it was made from."""
+    rows = report.collect()
+    for path in staged:
+        remove_staged(report.sparkSession, path)
+    return TB.small_table(report.sparkSession, rows, report.schema)
+
+
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = read_field_spec(TB.field_spec(spark, tables_dir))
     stage = f"{new_run_dir(spark, 'load_reconciliation')}/staged"
@@ -309,11 +347,11 @@ def fact_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_risk_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set the high-value flag on stored rows that lack one; the table is read back after the rewrite."""
-    run = new_run_dir(spark, "backfill_risk_flag")
-    table = FactTable(spark, f"{run}/table", base_paths=(TB.table_path(tables_dir, "txn_history"),))
-    maintain.backfill_risk_flag(table)
-    return table.read()
+    """Store the history by month, set the flags that it lacks month by month, and read it back."""
+    path = f"{new_run_dir(spark, 'backfill_risk_flag')}/fact"
+    month_store.write_month_partitioned(TB.history(spark, tables_dir), path)
+    maintain.backfill_risk_flag(spark, path)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_SCHEMA.names)
 
 
 def monthly_run(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
@@ -368,3 +406,10 @@ def fraud_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_content_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.duplicate_content_by_file(TB.landing(spark, tables_dir))
+
+
+def compromise_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants whose cards met fraud soon after, over stored transactions and the authorisation log."""
+    stored = TB.history(spark, tables_dir).select("cc_num", "merchant", F.col("trans_date_trans_time").alias("time"), "is_fraud")
+    auths = TB.read_table(spark, tables_dir, "card_auths").select("cc_num", "merchant", F.col("auth_time").alias("time"), "is_fraud")
+    return cards.compromise_points(stored.union(auths))

@@ -605,3 +605,53 @@ EXPECTED_SQL |= {
     "backfill_risk_flag": BACKFILL_RISK_FLAG,
     "fact_table_create": FACT_TABLE_CREATE,
 }
+
+
+# Reports on refused rows, changed deliveries and leaking merchants --------------------
+
+def _refused_rows() -> str:
+    from .operators.conform import default_field_spec
+
+    required = {r.csv_header for r in default_field_spec() if not r.nullable}
+    parts = [f"SELECT src_file, '{r}' AS source_field, 'missing' AS reason FROM ok WHERE {_missing(r)}" for r in sorted(filter(None, required))]
+    for r in _file_rules():
+        reason = "too_long" if r.stored_type == "VARCHAR" else "uncastable"
+        parts.append(f"SELECT src_file, '{r.csv_header}', '{reason}' FROM ok WHERE NOT {_missing(r.csv_header)} "
+                     f"AND {_convert(r.csv_header, r.stored_type, r.max_length)} IS NULL")
+    return (f"WITH ok AS (SELECT * FROM txn_landing WHERE NOT {_RULES}) SELECT src_file, source_field, reason, COUNT(*)::BIGINT AS rows "
+            f"FROM ({' UNION ALL '.join(parts)}) GROUP BY ALL")
+
+
+def _batch_drift() -> str:
+    parts = []
+    for r in _file_rules():
+        c = r.column_name
+        if c in ("trans_num", "trans_date_trans_time", "unix_time"):
+            continue
+        counts = f"(SELECT v, SUM(b) AS b, SUM(s) AS s FROM (SELECT {c} AS v, 1 AS b, 0 AS s FROM typed UNION ALL SELECT {c}, 0, 1 FROM txn_history) GROUP BY v)"
+        known = f"(SELECT v, b::DOUBLE / SUM(b) OVER () AS b, s::DOUBLE / SUM(s) OVER () AS s FROM {counts} WHERE v IS NOT NULL)"
+        if r.stored_type == "VARCHAR":
+            distance = f"(SELECT SUM(abs(b - s)) / 2 FROM {known})"
+        else:
+            distance = f"(SELECT MAX(abs(b - s)) FROM (SELECT SUM(b) OVER (ORDER BY v) AS b, SUM(s) OVER (ORDER BY v) AS s FROM {known}))"
+        share = lambda table: f"(SELECT 1 - COUNT({c})::DOUBLE / COUNT(*) FROM {table})"
+        parts.append(f"SELECT '{c}' AS column_name, {share('typed')} AS batch_null_share, {share('txn_history')} AS stored_null_share, {distance} AS distance")
+    return f"WITH typed AS MATERIALIZED ({TYPED_LANDING}) " + " UNION ALL ".join(parts)
+
+
+COMPROMISE_POINTS = (
+    "WITH r AS (SELECT cc_num, merchant, trans_date_trans_time AS t, is_fraud FROM txn_history "
+    "UNION ALL SELECT cc_num, merchant, auth_time, is_fraud FROM card_auths), "
+    "k AS (SELECT * FROM r WHERE cc_num IS NOT NULL AND t IS NOT NULL), "
+    "f AS (SELECT cc_num, MIN(t) AS first FROM k WHERE is_fraud = 1 GROUP BY 1), "
+    "c AS (SELECT merchant, cc_num, COALESCE(BOOL_OR(t < first AND t >= first - INTERVAL 720 HOUR), FALSE) AS hit "
+    "FROM k LEFT JOIN f USING (cc_num) WHERE is_fraud IS DISTINCT FROM 1 GROUP BY ALL) "
+    f"SELECT merchant, COUNT(*)::BIGINT AS cards, COUNT(*) FILTER (WHERE hit)::BIGINT AS cards_hit_later, "
+    f"{_pct('COUNT(*) FILTER (WHERE hit)', 'COUNT(*)')} AS hit_percentage FROM c GROUP BY merchant"
+)
+
+EXPECTED_SQL |= {
+    "refused_rows_report": _refused_rows(),
+    "batch_drift_report": _batch_drift(),
+    "compromise_points": COMPROMISE_POINTS,
+}

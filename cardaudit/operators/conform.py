@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
-from ..schema import POSITION, RAW_FIELDS, STORED_SCHEMA
+from ..schema import FILE_COL, POSITION, RAW_FIELDS, STORED_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -196,3 +196,20 @@ def schema_gate(batch: DataFrame, spec: list[FieldRule],
     stack = ", ".join(f"'{c}', '{p}', c{i}" for i, (c, p, _) in enumerate(checks))
     measured = counts.selectExpr(f"stack({len(checks)}, {stack}) AS (column, problem, rows)")
     return fixed.unionByName(measured.where(F.col("rows") > 0))
+
+
+def refused_rows_report(typed: DataFrame, spec: list[FieldRule]) -> DataFrame:
+    """Per file, source field and reason, the rows of :func:`conform` that the stored table cannot take.
+
+    ``missing``: a required field is absent; ``too_long``: a text exceeds its
+    column's limit; ``uncastable``: another value does not fit its type.  A row
+    with two broken fields counts under both.
+    """
+    fields = file_fields(spec)
+    reason = lambda r, why: F.struct(F.lit(r.csv_header).alias("source_field"), F.lit(why).alias("reason"))
+    required = [F.when(F.col(r.column_name).isNull() & ~F.array_contains("problems", r.column_name), reason(r, "missing"))
+                for r in fields if not r.nullable]
+    told = F.create_map(*(x for r in fields for x in (F.lit(r.column_name), reason(r, "too_long" if r.spark_type == "string" else "uncastable"))))
+    broken = F.concat(F.array_compact(F.array(*required)), F.transform("problems", lambda name: told[name]))
+    return (typed.select(FILE_COL, F.inline(broken)).groupBy(FILE_COL, "source_field", "reason")
+            .agg(F.count(F.lit(1)).alias("rows")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import cleaning as C
 from ..functions import formatting as fmt
 from ..schema import FILE_COL, RAW_FIELDS, ROW_COL
+from ..sources.tables import small_table
 
 HIGH_VALUE_THRESHOLD = 1000
 
@@ -122,8 +123,8 @@ def describe_amount(batch: DataFrame, amount: str = "amt") -> DataFrame:
     at = (0.25, 0.5, 0.75)
     values = batch.select(x.alias("x")).where("x is not null")
     quartiles = exact_quantiles(values, at, one["count"], one.sketch) if one["count"] else [None] * len(at)
-    return batch.sparkSession.createDataFrame(
-        [(one["count"], one.mean, one.std, one.min, *quartiles, one.max)],
+    return small_table(
+        batch.sparkSession, [(one["count"], one.mean, one.std, one.min, *quartiles, one.max)],
         "count long, mean double, std double, min double, p25 double, p50 double, p75 double, max double")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,9 +10,10 @@ from ..functions.measures import loss_sum
 from ..operators.conform import FieldRule
 from ..operators.keys import drop_stored_keys
 from ..operators.quality import HIGH_VALUE_THRESHOLD
-from ..schema import KEY
+from ..schema import KEY, STORED_SCHEMA
 from ..sources.csv_files import write_csv_sink
 from ..sources.fact_table import FactTable
+from ..sources.month_store import rewrite_months
 
 
 def schema_of(spec: list[FieldRule]) -> T.StructType:
@@ -37,17 +38,13 @@ def load_under_limits(rows: DataFrame, table: FactTable, spec: list[FieldRule],
     return table.append(drop_stored_keys(first, table.keys()))[1]
 
 
-def backfill_risk_flag(table: FactTable, threshold: int = HIGH_VALUE_THRESHOLD) -> int:
-    """Set missing high-value flags from the amount and rewrite the table; stored flags stay.
+def backfill_risk_flag(spark: SparkSession, path: str, threshold: int = HIGH_VALUE_THRESHOLD) -> list:
+    """Set missing high-value flags from the amount in a table stored by month; stored flags stay.
 
-    Returns the number of flags set; without any the table is not rewritten.
+    Only months that lack flags are rewritten.  Returns them.
     """
-    rows = table.read()
-    missing = rows.where("high_value_risk is null").count()
-    if missing:
-        flag = F.when(F.col("amt") > threshold, 1).otherwise(0)
-        table.replace(rows.withColumn("high_value_risk", F.coalesce("high_value_risk", flag)))
-    return missing
+    flag = F.when(F.col("amt") > threshold, 1).otherwise(0)
+    return rewrite_months(spark, path, STORED_SCHEMA, F.col("high_value_risk").isNull(), {"high_value_risk": F.coalesce("high_value_risk", flag)})
 
 
 def largest_losses(rows: DataFrame, k: int = 3) -> DataFrame:

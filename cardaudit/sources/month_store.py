@@ -8,7 +8,7 @@ row groups inside the months it reads through the time filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,14 +26,29 @@ def write_month_partitioned(df: DataFrame, path: str, ts: str = K.TIME) -> None:
     well on time predicates.  A hash of the row splits the many rows that
     share a time or have none.
     """
-    out = df.withColumn(MONTH_COL, K.month_start(ts))
-    (
-        out.repartitionByRange(MONTH_COL, ts, F.xxhash64(*df.columns))
-        .sortWithinPartitions(MONTH_COL, ts)
-        .write.mode("errorifexists")
-        .partitionBy(MONTH_COL)
-        .parquet(path)
-    )
+    _by_month(df.withColumn(MONTH_COL, K.month_start(ts)), ts).mode("errorifexists").parquet(path)
+
+
+def _by_month(rows: DataFrame, ts: str) -> DataFrameWriter:
+    columns = [c for c in rows.columns if c != MONTH_COL]
+    spread = rows.repartitionByRange(MONTH_COL, ts, F.xxhash64(*columns)).sortWithinPartitions(MONTH_COL, ts)
+    return spread.write.partitionBy(MONTH_COL)
+
+
+def rewrite_months(spark: SparkSession, path: str, schema: T.StructType, needs: Column, changes: dict[str, Column],
+                   ts: str = K.TIME) -> list:
+    """Apply ``changes`` to the months that have a row which ``needs`` them; other months are not read again or written.
+
+    Returns the months.  New files are written aside first, so a failed run
+    keeps the old ones; they replace the old files of their months at the end.
+    """
+    rows = spark.read.schema(T.StructType(schema.fields + [T.StructField(MONTH_COL, T.DateType())])).parquet(path)
+    months = [r[0] for r in rows.where(needs).select(MONTH_COL).distinct().collect()]
+    if months:
+        touched = F.col(MONTH_COL).isin([m for m in months if m]) | (F.col(MONTH_COL).isNull() if None in months else F.lit(False))
+        changed = _by_month(rows.where(touched).withColumns(changes), ts)
+        changed.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return months
 
 
 def read_time_range(spark: SparkSession, path: str, schema: T.StructType, start: str, end: str,
