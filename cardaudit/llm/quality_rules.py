@@ -30,11 +30,11 @@ def _windows(words: str) -> Column:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and five counts of every text.
+    """``doc_id``, ``text`` and six counts of every text.
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``;
-    ``n_dup_lines``, lines with a word that equal an earlier line; and
-    ``n_repeat_words``, words inside a five-word window that the text has
+    ``n_lines``, lines with a word; ``n_dup_lines``, those of them that equal
+    an earlier line; and ``n_repeat_words``, words inside a five-word window that the text has
     twice or more.  A null text is an empty one; repeated rows stay.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -57,7 +57,7 @@ def measures(docs: DataFrame) -> DataFrame:
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered["words"], F.lit(0)).cast("long").alias("n_repeat_words"))
+        F.coalesce(covered["words"], F.lit(0)).cast("long").alias("n_repeat_words"), F.size("lines").cast("long").alias("n_lines"))
 
 
 def base_failed() -> Column:
@@ -66,17 +66,21 @@ def base_failed() -> Column:
 
 
 def rules() -> dict[str, Column]:
-    """Further rules by name; each is true for a document to reject."""
+    """Further rules by name; each is true for a document to reject.
+
+    Every pattern passes over a text once, however long its words, lines and
+    blanks are.
+    """
     count = lambda pattern: F.regexp_count("text", F.lit(pattern))
-    lines = count("[^\\n]*[^\\n\\x20\\x09-\\x0D][^\\n]*")
+    lines = F.col("n_lines")
     return {
         "symbols": 10 * F.col("n_symbols") > F.col("n_words"),
         "short words": F.col("word_chars") < 2 * F.col("n_words"),
         "repeated lines": (F.col("n_dup_lines") > 3) & (10 * F.col("n_dup_lines") > 3 * lines),
-        "stutter": 10 * count("(?<!\\S)(\\S++)(?=\\s+\\1(?!\\S))") > 3 * F.col("n_words"),
+        "stutter": 10 * count("(?<!\\S)(\\S++)(?=\\s++\\1(?!\\S))") > 3 * F.col("n_words"),
         "capitals": 2 * count("\\p{Lu}") > F.col("word_chars"),
         "few letters": 2 * count("[^\\p{L}\\p{M}\\s]") > F.col("word_chars"),
-        "cut lines": 10 * count("(?m)(\\.\\.\\.|…)\\s*$") > 3 * lines,
+        "cut lines": 10 * count("(?m)(\\.\\.\\.|…)[\\x20\\t\\r]*+$") > 3 * lines,
         "template text": F.col("text").rlike("(?i)lorem ipsum"),
     }
 
@@ -99,7 +103,11 @@ def ordered_rules(docs: DataFrame, found: dict[str, Column]) -> list[str]:
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The counts of ``measures`` for every row, ``base_failed``, and ``kept``: no rule rejects the text."""
+    """The counts of ``measures`` for every row, ``base_failed``, and ``kept``: no rule rejects the text.
+
+    A null text is an empty one, which fails for its few words.  Texts of any
+    length are read as a whole, and an empty table gives no rows.
+    """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     measured, found = measures(docs), rules()
     verdict = F.when(base_failed(), False)

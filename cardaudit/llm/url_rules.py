@@ -11,6 +11,7 @@ compared only with the rules filed under its own tokens.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -51,22 +52,46 @@ def tokens() -> Column:
     return F.array_distinct(F.concat(words(F.col("host"), "host "), words(folders, "path ")))
 
 
+def single_rules(addresses: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Tokens that are rules by themselves, and those that can still be part of a combination.
+
+    Longer combinations with a token that is a rule say nothing new, and tokens
+    of fewer than ``least`` blocked addresses have too few in any combination.
+    Of tokens that always occur together only the first is kept: without this,
+    one address with many folders, repeated, has a combination for each subset
+    of them.
+    """
+    seen = addresses.select(F.explode("tokens").alias("token"), "blocked", F.xxhash64("tokens").cast("decimal(38,0)").alias("address"))
+    counts = seen.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("blocked"), F.sum("address").alias("where"))
+    able = counts.where(F.col("blocked") >= least)
+    sure = F.col("blocked") >= CONFIDENCE * F.col("n")
+    return able.where(sure).select("token"), able.where(~sure).groupBy("n", "blocked", "where").agg(F.min("token").alias("token")).select("token")
+
+
 def mined_rules(addresses: DataFrame, rows: int) -> list[tuple[str, list[str]]]:
     """Token combinations that are nearly always blocked, each with its rarest token.
 
     ``addresses`` has ``tokens`` and ``blocked``.  A combination is left out
     if a part of it is a rule already.
     """
+    least = max(LEAST_ADDRESSES, math.ceil(SUPPORT * rows))
+    single, open_tokens = single_rules(addresses, least)
+    # Each token has a thousandth of all addresses, which hold few tokens each, so there are few.
+    alone = [(r.token, [r.token]) for r in single.collect()]
+    left = [r.token for r in open_tokens.collect()]
     marked = F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
-    baskets = addresses.select(F.concat("tokens", marked).alias("items")).where(F.size("items") > 0)
-    model = FPGrowth(minSupport=min(1.0, max(SUPPORT, LEAST_ADDRESSES / max(rows, 1))), minConfidence=CONFIDENCE).fit(baskets)
+    baskets = addresses.select(F.concat(F.filter("tokens", lambda t: t.isin(left)), marked).alias("items")).where(F.size("items") > 0)
+    size = baskets.count() if left else 0
+    if size < least:
+        return alone
+    model = FPGrowth(minSupport=(least - 0.5) / size, minConfidence=CONFIDENCE).fit(baskets)
     found = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select("antecedent").collect()
     seen = {r["items"][0]: r.freq for r in model.freqItemsets.where(F.size("items") == 1).collect()}
     kept: list[frozenset[str]] = []
     for combination in sorted((frozenset(r.antecedent) for r in found), key=lambda c: (len(c), sorted(c))):
         if not any(k <= combination for k in kept):
             kept.append(combination)
-    return [(min(c, key=lambda t: (seen[t], t)), sorted(c)) for c in kept]
+    return alone + [(min(c, key=lambda t: (seen[t], t)), sorted(c)) for c in kept]
 
 
 def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -75,7 +100,8 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
     Of the listed rules that fit, the longest decides, and ``rule`` names it.
     Without one, ``rule`` is null and the verdict is block if a mined
     combination fits, else allow.  Null and malformed addresses are allowed;
-    repeated rows get equal verdicts.
+    repeated rows get equal verdicts.  Addresses of any length are read as a
+    whole, and an empty table gives no rows.
     """
     host, path = parsed(F.col(url_col))
     split = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))

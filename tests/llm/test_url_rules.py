@@ -48,3 +48,31 @@ def test_mined_rules_equal_counting(spark):
     got = {frozenset(c): rare for rare, c in mined_rules(frame, len(baskets))}
     assert got == {frozenset("b"): "b"}
     assert BLOCKED not in got
+
+
+def test_combinations_equal_counting_all_of_them(spark):
+    """All subsets of made-up token sets are counted in plain Python."""
+    from itertools import combinations
+    from random import Random
+
+    draw = Random(3)
+    baskets = []
+    for _ in range(400):
+        tokens = frozenset(t for t in "abcdefg" if draw.random() < 0.4)
+        baskets.append((tokens | ({"g2"} if "g" in tokens else set()), {"a", "b"} <= tokens or {"c", "d", "e"} <= tokens))
+    sure = []
+    for size in range(1, 5):
+        for c in map(frozenset, combinations("abcdefg", size)):
+            hits = [blocked for tokens, blocked in baskets if c <= tokens]
+            if sum(hits) >= 10 and sum(hits) >= 0.9 * len(hits) and not any(s <= c for s in sure):
+                sure.append(c)
+    frame = spark.createDataFrame([(sorted(t), b) for t, b in baskets], "tokens array<string>, blocked boolean")
+    assert {frozenset(c) for _, c in mined_rules(frame, len(baskets))} == set(sure) and frozenset("ab") in sure
+
+
+@pytest.mark.parametrize("hosts", [("net",), ("net", "org")])
+def test_repeated_addresses_with_many_folders_finish(spark, hosts):
+    path = "/".join(f"folder{k}" for k in range(40))
+    urls = [f"http://site.{h}/bets/{path}/" for h in hosts for _ in range(12)]
+    rows = judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [Rule("block", "net", "/bets/")]).collect()
+    assert {r.verdict for r in rows if r.host.endswith("net")} == {"block"} and len(rows) == len(urls)
