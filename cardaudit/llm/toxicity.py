@@ -24,8 +24,11 @@ from .texts import distinct_codes, slices, sums, word_codes
 
 #: Labelled documents that the model learns from at most.
 TRAINING_ROWS = 10_000
-#: Terms are hashed to this many numbers; the model keeps those that tell the labels apart best.
-TERMS, KEPT_TERMS = 1 << 20, 1024
+#: Terms are hashed to this many numbers.  The model keeps those that tell the
+#: labels apart best by themselves, and those of the pairs that do so best.
+TERMS, KEPT_TERMS, KEPT_PAIRS = 1 << 20, 1024, 256
+#: The most frequent terms, whose pairs are all counted.
+PAIRED_TERMS = 2048
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
 PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 
@@ -71,17 +74,36 @@ class FactorisationMachine:
         return self.base + sums(self.weight[place], first) + pairs / 2, together
 
 
-def _telling(terms: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The terms of at least two texts that differ most between the labels, by the chi-squared statistic."""
-    ones = np.bincount(terms, labels[text], TERMS)
-    seen = np.bincount(terms, minlength=TERMS)
-    n, positive = len(labels), labels.sum()
-    expected = seen * positive / n
+def _chi_squared(ones: np.ndarray, seen: np.ndarray, n: int, positive: float) -> np.ndarray:
+    """How far ``ones``, the texts of label 1 among the ``seen`` with a feature, are from what chance gives."""
+    expected = seen * (positive / n)
     with np.errstate(divide="ignore", invalid="ignore"):
         chi = (ones - expected) ** 2 / (expected * (1 - positive / n) * (1 - seen / n))
-    chi = np.where((seen > 1) & (seen < n), chi, 0)
+    return np.where((seen > 1) & (seen < n), chi, 0)
+
+
+def _telling(terms: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The terms of at least two texts that differ most between the labels, by themselves or in a pair."""
+    n, positive = len(labels), labels.sum()
+    seen = np.bincount(terms, minlength=TERMS)
+    chi = _chi_squared(np.bincount(terms, labels[text], TERMS), seen, n, positive)
     best = np.argsort(-chi, kind="stable")[:KEPT_TERMS]
-    return np.sort(best[chi[best] > 1])
+    best = best[chi[best] > 1]
+    # Two terms may say nothing apart and everything together.
+    frequent = np.argsort(-np.where(seen < n, seen, 0), kind="stable")[:PAIRED_TERMS]
+    frequent = frequent[seen[frequent] > 1]
+    column = np.full(TERMS, -1)
+    column[frequent] = np.arange(len(frequent))
+    has = np.zeros((n, len(frequent)), np.float32)
+    some = column[terms] >= 0
+    has[text[some], column[terms[some]]] = 1
+    together, ones = has.T @ has, has[labels > 0].T @ has[labels > 0]
+    alone = chi[frequent]
+    gain = np.triu(_chi_squared(ones, together, n, positive) - np.maximum(alone[:, None], alone), 1)
+    pairs = np.argpartition(-gain.ravel(), min(KEPT_PAIRS, gain.size - 1))[:KEPT_PAIRS] if gain.size else np.array([], np.int64)
+    # Above what the best of so many pairs reaches by chance.
+    pairs = pairs[gain.ravel()[pairs] > 2 * np.log(max(gain.size, 2))]
+    return np.union1d(best, frequent[np.r_[pairs // max(len(frequent), 1), pairs % max(len(frequent), 1)]])
 
 
 def fit(terms: np.ndarray, first: np.ndarray, labels: np.ndarray, factors: int = 8, rounds: int = 200,

@@ -29,6 +29,20 @@ def test_learns_pairs_that_sums_of_weights_cannot_tell():
     assert ((total > 0) == labels).mean() > 0.97
 
 
+def test_learns_terms_that_say_nothing_apart():
+    """Label 1 is whether the first two terms agree; all others say nothing."""
+    rng = np.random.default_rng(5)
+    has = rng.random((4000, 300)) < np.r_[[0.5] * 2, rng.uniform(0.01, 0.3, 298)]
+    labels = (has[:, 0] == has[:, 1]).astype(float)
+    rows = [np.flatnonzero(r) for r in has]
+    terms, first = np.concatenate(rows), np.r_[0, np.cumsum([len(r) for r in rows])]
+    learned = fit(terms[: first[3000]], first[:3001], labels[:3000], rounds=400)
+    places = learned.place[terms]
+    known = places < len(learned.weight) - 1
+    total, _ = learned._total(places[known], np.r_[0, np.cumsum(known)][first])
+    assert ((total > 0) == labels)[3000:].mean() > 0.95
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(4)
     words = [f"word{k}" for k in range(400)]
