@@ -19,9 +19,9 @@ from .operators import drift
 from .operators import keys as KY
 from .operators import profiling as PR
 from .operators import quality as Q
-from .operators import segments
+from .operators import rings, segments
 from .operators.conform import conform, read_field_spec, schema_gate
-from .plans import audit_load, maintain, prepare, reconcile, refresh, sequential, summary, transform
+from .plans import audit_load, maintain, prepare, reconcile, refresh, sequential, summary, transform, withdraw
 from .sources import month_store
 from .sources import tables as TB
 from .sources.csv_files import read_csv_sink, write_csv_sink
@@ -173,6 +173,11 @@ def fraud_segment_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defrauded cards in rings, linked by fraud at the same merchant and state."""
+    return rings.fraud_rings(TB.history(spark, tables_dir), new_run_dir(spark, "fraud_rings"))
+
+
 # Raw batch: quality, keys and profiles ---------------------------------------------
 
 def issue_ledger(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
@@ -354,6 +359,17 @@ def backfill_risk_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_SCHEMA.names)
 
 
+def withdraw_delivery(spark: SparkSession, tables_dir: str, files: str = "tx_2025_03_%", run_ts: str = AUDIT_RUN_TS) -> DataFrame:
+    """Load the batch, take one month's files back out, and return the loaded rows that stay."""
+    run = new_run_dir(spark, "withdraw_delivery")
+    spec = read_field_spec(TB.field_spec(spark, tables_dir))
+    table = FactTable(spark, f"{run}/table", base_paths=(TB.table_path(tables_dir, "txn_history"),), schema=withdraw.TRACED_SCHEMA)
+    batch = TB.landing(spark, tables_dir)
+    audit_load.audit_and_load(batch, table, spec, run_ts, run, digest=False)
+    withdraw.withdraw_files(table, files, batch, spec, f"{run}/withdrawn")
+    return table.read().where("src_file is not null").select(*STORED_SCHEMA.names)
+
+
 def monthly_run(spark: SparkSession, tables_dir: str, run_ts: str = AUDIT_RUN_TS) -> DataFrame:
     """Audit and load the batch, then report the top fraud categories and hours of the table as loaded.
 

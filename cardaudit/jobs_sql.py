@@ -650,7 +650,20 @@ COMPROMISE_POINTS = (
     f"{_pct('COUNT(*) FILTER (WHERE hit)', 'COUNT(*)')} AS hit_percentage FROM c GROUP BY merchant"
 )
 
+FRAUD_RINGS = (
+    "WITH RECURSIVE f AS (SELECT * FROM txn_history WHERE is_fraud = 1 AND cc_num IS NOT NULL AND merchant IS NOT NULL "
+    "AND state IS NOT NULL AND trans_date_trans_time IS NOT NULL), "
+    "l AS (SELECT DISTINCT a.cc_num AS a, b.cc_num AS b FROM f a JOIN f b ON a.merchant = b.merchant AND a.state = b.state "
+    "AND b.trans_date_trans_time BETWEEN a.trans_date_trans_time - INTERVAL 720 HOUR AND a.trans_date_trans_time + INTERVAL 720 HOUR), "
+    "r AS (SELECT a, b FROM l UNION SELECT r.a, l.b FROM r JOIN l ON r.b = l.a), "
+    "g AS (SELECT a AS cc_num, MIN(b) AS ring_id FROM r GROUP BY a), "
+    "t AS (SELECT ring_id, COUNT(DISTINCT cc_num)::BIGINT AS ring_cards, COUNT(*)::BIGINT AS ring_fraud_cases, "
+    "COALESCE(SUM(amt), 0)::DECIMAL(20,2) AS ring_stolen_amount FROM f JOIN g USING (cc_num) GROUP BY ring_id) "
+    "SELECT cc_num, ring_id, ring_cards, ring_fraud_cases, ring_stolen_amount FROM g JOIN t USING (ring_id)"
+)
+
 EXPECTED_SQL |= {
+    "fraud_rings": FRAUD_RINGS,
     "refused_rows_report": _refused_rows(),
     "batch_drift_report": _batch_drift(),
     "compromise_points": COMPROMISE_POINTS,
