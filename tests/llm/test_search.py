@@ -40,11 +40,14 @@ def test_equals_scoring_every_document(spark, monkeypatch, shard_rows):
     got = {}
     for r in top_documents(docs, spark.createDataFrame(queries, "query_id string, text string"), k=7).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.score, r.doc_id))
-    expected = {q: s for q, s in brute_force(texts, queries, 7).items() if s}
+    expected = {q: s for q, s in brute_force(texts, queries, len(texts)).items() if s}
     assert got.keys() == expected.keys()
     for query, rows in got.items():
-        assert [s for s, _ in rows] == pytest.approx([-s for s, _ in expected[query]], rel=1e-5)
-        assert rows[0][1] == expected[query][0][1]
+        assert [s for s, _ in rows] == pytest.approx([-s for s, _ in expected[query][:7]], rel=1e-5)
+        # Every rank names a document that has this score.
+        score_of = {doc: -s for s, doc in expected[query]}
+        assert len({doc for _, doc in rows}) == len(rows)
+        assert [s for s, _ in rows] == pytest.approx([score_of[doc] for _, doc in rows], rel=1e-5)
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
