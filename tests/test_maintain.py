@@ -1,6 +1,8 @@
 """Table creation under limits, flag backfill, stored summary, monthly report, alerts."""
 
+import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from cardaudit.plans import maintain
 from cardaudit.plans.summary import summarise
 from cardaudit.schema import STORED_SCHEMA
 from cardaudit.sources.fact_table import FactTable
+from cardaudit.sources.month_store import write_month_partitioned
 from cardaudit.streaming import jobs as streams
 
 from .compare import same_rows
@@ -38,14 +41,19 @@ def test_creating_and_loading_again_changes_nothing(spark, work_dir):
     assert not again.create_if_absent() and maintain.load_under_limits(rows, again, SPEC, f"{work_dir}/refused2") == 0
 
 
-def test_backfill_sets_only_missing_flags(spark, work_dir):
-    table = FactTable(spark, f"{work_dir}/t")
-    table.replace(stored(spark, [{"index": i, "trans_num": str(i), "amt": a, "high_value_risk": f} for i, (a, f) in enumerate(
-        [(Decimal("1000.01"), None), (Decimal("1000.00"), None), (None, None), (Decimal("5.00"), 1)])]))
-    assert maintain.backfill_risk_flag(table) == 3
-    assert [r.high_value_risk for r in table.read().orderBy("index").collect()] == [1, 0, 0, 1]
-    commits = len(table.commits())
-    assert maintain.backfill_risk_flag(table) == 0 and len(table.commits()) == commits
+def test_backfill_rewrites_only_months_that_lack_flags(spark, work_dir):
+    path = f"{work_dir}/fact"
+    rows = [(Decimal("1000.01"), None, 10), (Decimal("1000.00"), None, 10), (None, None, None), (Decimal("5.00"), 1, 10), (Decimal("5.00"), 1, 3)]
+    write_month_partitioned(stored(spark, [
+        {"index": i, "trans_num": str(i), "amt": a, "high_value_risk": f, "trans_date_trans_time": m and dt.datetime(2024, m, 5)}
+        for i, (a, f, m) in enumerate(rows)]), path)
+    files = lambda month: {f.name for f in Path(path, f"txn_month={month}").iterdir() if f.suffix == ".parquet"}
+    march, october = files("2024-03-01"), files("2024-10-01")
+    assert set(maintain.backfill_risk_flag(spark, path)) == {dt.date(2024, 10, 1), None}
+    assert [r.high_value_risk for r in spark.read.parquet(path).orderBy("index").collect()] == [1, 0, 0, 1, 1]
+    assert files("2024-03-01") == march and files("2024-10-01").isdisjoint(october)
+    october = files("2024-10-01")
+    assert maintain.backfill_risk_flag(spark, path) == [] and files("2024-10-01") == october
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
