@@ -1,4 +1,4 @@
-"""Exact BM25 search with block-max pruning.
+"""Exact BM25 search with block-max WAND pruning.
 
 Documents are dealt into shards of bounded size.  Each task indexes one shard
 in memory and then streams all queries past it, so neither the documents nor
@@ -6,10 +6,13 @@ the queries are ever gathered in one place.  Term frequencies over the whole
 corpus are counted first and travel with the queries, so scores of different
 shards compare, and merging the shards' best documents gives the exact result.
 
-Within a shard, documents lie in blocks, and the index knows the largest
-impact of each term in each block.  They bound the score of every document in
-a block.  Blocks are scored from the highest bound down, until no bound
-exceeds the score of the worst document that is still among the best.
+WAND opens a document only if the most that its terms can add reaches the
+score of the worst document still among the best.  Here this rule is applied
+to all documents of a shard at once.  Postings of a query's rarer terms are
+few and are added up, as are the common terms that weigh most.  The other
+common terms are first bounded by their largest impact in each block of
+documents.  Only documents whose sum of both reaches the threshold get the true
+impacts of these terms too.
 """
 
 from __future__ import annotations
@@ -25,7 +28,12 @@ from pyspark.sql import functions as F
 from .staging import staged
 from .texts import slices, word_codes
 
-SHARD_ROWS, BLOCK = 8_000, 64
+#: Documents and bytes of text in a shard, about, and documents in a block.
+SHARD_ROWS, SHARD_BYTES, BLOCK = 8_000, 64 << 20, 8
+#: Terms in more than this share of a shard's documents are common.
+COMMON = 1 / 8
+#: Common terms of a query that are added up before the others are bounded.
+HEAVY = 16
 #: BM25's saturation of repeated terms and its correction for long documents.
 K1, B = 1.2, 0.75
 PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
@@ -54,49 +62,72 @@ def spans(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
 
 
+def rounded(weights: np.ndarray) -> np.ndarray:
+    """``weights`` with so few binary digits that sums of their products with impacts are exact.
+
+    Scores then do not depend on the order of adding, and equal texts tie in whatever shard they lie.
+    """
+    step = 2.0 ** (np.ceil(np.log2((K1 + 1) * max(weights.sum(dtype=float), 1e-30))) - 26)
+    return np.round(weights / step) * step
+
+
 class Index:
-    """A shard's postings by term and document, and the largest impact of each term in each block."""
+    """A shard's postings by term, and those of common terms as a table of terms by documents.
+
+    Documents are ordered by length, so that impacts within a block are alike.
+    """
 
     def __init__(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, size: int, mean_length: float):
         length = np.bincount(text, count, size)
-        damping = (K1 * (1 - B + B * length / mean_length)).astype(np.float32)
-        impact = count * np.float32(K1 + 1) / (count + damping[text])
-        order = np.argsort(term, kind="stable")  # documents stay in order within a term
-        self.doc, self.impact, term = text[order], impact[order], term[order]
-        del order, impact
-        fresh = np.r_[True, term[1:] != term[:-1]][: len(term)]
-        self.terms, number = term[fresh], np.cumsum(fresh, dtype=np.int32) - 1
-        block = self.doc // BLOCK
-        start = np.flatnonzero(np.r_[True, (number[1:] != number[:-1]) | (block[1:] != block[:-1])][: len(number)])
-        self.most = np.maximum.reduceat(self.impact, start) if len(start) else self.impact
-        self.block, self.start = block[start], np.r_[start, len(number)]
-        self.by_term = np.searchsorted(number[start], np.arange(len(self.terms) + 1))
+        damping = K1 * (1 - B + B * length / mean_length)
+        impact = (np.round(count * (K1 + 1) / (count + damping[text]) * 2.0**26) / 2.0**26).astype(np.float32)
+        self.documents = np.argsort(length, kind="stable")
+        place = np.empty(size, np.int32)
+        place[self.documents] = np.arange(size)
+        order = np.argsort(term, kind="stable")
+        doc, impact, term = place[text[order]], impact[order], term[order]
+        del order
+        first = np.flatnonzero(np.r_[True, term[1:] != term[:-1]][: len(term)])
+        self.terms, uses = term[first], np.diff(np.r_[first, len(term)])
+        common = uses > COMMON * size
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        # At most 1 / COMMON cells for each posting, in either direction.
+        blocks = -(-size // BLOCK)
+        self.table = np.zeros((common.sum(), blocks * BLOCK), np.float32)
+        dense = np.repeat(common, uses)
+        self.table[np.repeat(self.row, uses)[dense], doc[dense]] = impact[dense]
+        self.most = self.table.reshape(len(self.table), blocks, BLOCK).max(axis=2)
+        self.by_document = np.ascontiguousarray(self.table.T)
+        self.doc, self.impact = doc[~dense], impact[~dense]
+        self.first = np.r_[0, np.cumsum(np.where(common, 0, uses))]
         self.size = size
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents that share a term with the query, and their scores; the best ``k`` and their ties are among them."""
-        place = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        known = self.terms[place] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        begin, end = self.by_term[place[known]], self.by_term[place[known] + 1]
-        at, weight = spans(begin, end), np.repeat(weights[known], end - begin)
-        block = self.block[at]
-        bound = np.bincount(block, self.most[at] * weight, self.size // BLOCK + 1)
-        scores, done, threshold = np.zeros(self.size), np.zeros(len(bound), bool), 0.0
-        for first in (2 * k, 20 * k, len(bound)):
-            # The highest bounds first; then only blocks that can still hold one of the best.
-            some = np.argpartition(-bound, min(first, len(bound)) - 1)[:first]
-            chosen = np.zeros(len(bound), bool)
-            chosen[some] = True
-            chosen &= ~done & (bound > 0) & (bound >= threshold * (1 - 1e-6))
-            done |= chosen
-            take = chosen[block]
-            low, high = self.start[at[take]], self.start[at[take] + 1]
-            postings = spans(low, high)
-            scores += np.bincount(self.doc[postings], self.impact[postings] * np.repeat(weight[take], high - low), self.size)
-            if self.size >= k:
-                threshold = np.partition(scores, -k)[-k]
-        found = np.flatnonzero(scores)
-        return found, scores[found]
+        if not len(self.terms):
+            return np.array([], np.int64), np.array([])
+        place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[place] == terms
+        place, weights = place[known], rounded(weights)[known]
+        rare = self.row[place] < 0
+        begin, end = self.first[place[rare]], self.first[place[rare] + 1]
+        postings = spans(begin, end)
+        scores = np.bincount(self.doc[postings], self.impact[postings] * np.repeat(weights[rare], end - begin), self.size)
+        rows, weights = self.row[place[~rare]], weights[~rare]
+        order = np.argsort(-weights)
+        heavy, light = order[:HEAVY], order[HEAVY:]
+        scores = scores + (weights[heavy] @ self.table[rows[heavy]])[: self.size]
+        bound = scores + np.repeat(weights[light] @ self.most[rows[light]], BLOCK)[: self.size]
+        rest = np.zeros(len(self.table))
+        rest[rows[light]] = weights[light]
+
+        def full(some: np.ndarray) -> np.ndarray:
+            return scores[some] + self.by_document[some] @ rest
+
+        threshold = full(np.argpartition(-bound, k - 1)[:k]).min() if self.size >= k else 0.0
+        opened = np.flatnonzero((bound >= threshold) & (bound > 0))
+        total = full(opened)
+        return self.documents[opened[total > 0]], total[total > 0]
 
 
 def weighted_queries(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, float]:
@@ -127,6 +158,25 @@ def weighted_queries(docs: DataFrame, queries: DataFrame) -> tuple[DataFrame, fl
     return weighted, (seen.agg(F.sum("uses")).first()[0] or 0) / max(total, 1)
 
 
+def best_of_each(queries: pa.Array, ids: pa.Array, hits: list[tuple[np.ndarray, np.ndarray]], k: int) -> pa.RecordBatch:
+    """The best ``k`` documents of each query, ties by id, from those that its search returned."""
+    asked, found, scores = [], [], []
+    for number, (some, score) in enumerate(hits):
+        if len(some) > k:
+            near = score >= np.partition(score, -k)[-k]
+            some, score = some[near], score[near]
+        if len(some) > k:
+            tied = pa.table({"score": score, "id": ids.take(pa.array(some))})
+            first = pc.sort_indices(tied, [("score", "descending"), ("id", "ascending")], null_placement="at_start").to_numpy()[:k]
+            some, score = some[first], score[first]
+        asked.append(np.full(len(some), number))
+        found.append(some)
+        scores.append(score)
+    return pa.RecordBatch.from_arrays(
+        [queries.take(pa.array(np.concatenate(asked))), ids.take(pa.array(np.concatenate(found))), pa.array(np.concatenate(scores))],
+        names=["query_id", "doc_id", "score"])
+
+
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` documents with the highest BM25 scores for each query, ties by ``doc_id``.
 
@@ -137,7 +187,8 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     documents.
     """
     weighted, mean_length = weighted_queries(docs, queries)
-    shards = max(1, round(docs.count() / SHARD_ROWS))
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    shards = max(1, round(rows / SHARD_ROWS), round(size / SHARD_BYTES))
     doc_type, query_type = docs.schema["doc_id"].dataType.simpleString(), queries.schema["query_id"].dataType.simpleString()
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)).cast("int").alias("shard"), "text", "doc_id",
@@ -145,7 +196,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         F.lit(None).cast("array<float>").alias("weights"))
     asked = weighted.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(None).cast("string").alias("text"),
                             F.lit(None).cast(doc_type).alias("doc_id"), "query_id", "terms.term", F.col("terms.weight").cast("array<float>"))
-    together = rows.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", F.col("terms").isNotNull())
+    together = rows.union(asked).repartitionById(shards, "shard").sortWithinPartitions("shard", F.col("terms").isNotNull())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts, ids, size, index = None, [], [], 0, None
@@ -171,14 +222,8 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
                         parts.clear()
                         index, ids = Index(*columns, size, mean_length), pa.concat_arrays(ids)
                         del columns
-                    for query, terms, weights in zip(run.column(3), run.column(4), run.column(5)):
-                        found, scores = index.best(terms.values.to_numpy(), weights.values.to_numpy(), k)
-                        if len(found) > k:  # every tie with the last one stays, ids decide later
-                            some = scores >= np.partition(scores, -k)[-k]
-                            found, scores = found[some], scores[some]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([query.as_py()] * len(found), run.column(3).type), ids.take(pa.array(found)), pa.array(scores)],
-                            names=["query_id", "doc_id", "score"])
+                    hits = [index.best(terms.values.to_numpy(), weights.values.to_numpy(), k) for terms, weights in zip(run.column(4), run.column(5))]
+                    yield best_of_each(run.column(3), ids, hits, k)
 
     found = together.mapInArrow(search, f"query_id {query_type}, doc_id {doc_type}, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))

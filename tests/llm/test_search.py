@@ -56,3 +56,18 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     rows = top_documents(docs, queries).orderBy("rank").collect()
     assert [r.doc_id for r in rows] == [None, 1, 1]
     assert top_documents(docs.limit(0), queries).collect() == top_documents(docs, queries.limit(0)).collect() == []
+
+
+def test_copies_in_different_shards_tie_and_go_by_id(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_ROWS", 40)
+    rng = random.Random(3)
+    text = " ".join(f"w{rng.randrange(60)}" for _ in range(90))
+    rows = [(i, text if i % 3 else " ".join(f"w{rng.randrange(90)}" for _ in range(40))) for i in range(300)]
+    found = top_documents(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, text)], "query_id long, text string"), k=20)
+    assert [r.doc_id for r in found.orderBy("rank").collect()] == [i for i in range(300) if i % 3][:20]
+
+
+def test_texts_without_common_terms(spark):
+    docs = spark.createDataFrame([(i, f"only{i}") for i in range(30)], "doc_id long, text string")
+    queries = spark.createDataFrame([(1, "only7 only9")], "query_id long, text string")
+    assert [r.doc_id for r in top_documents(docs, queries).orderBy("rank").collect()] == [7, 9]
