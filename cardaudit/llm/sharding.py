@@ -4,9 +4,11 @@ Rows are put in one global order, by text hash and then by id, which mixes
 sources and lays copies of a text side by side.  Each partition of that order
 reports its bytes and rows; their prefix sums turn positions inside a
 partition into positions in the corpus, and the corpus is cut at equal byte
-targets.  A cut that would divide a small group of equal texts moves to the
-nearer end of the group; a group larger than one hundredth of a shard is
-divided, so that a text with very many copies cannot unbalance the shards.
+targets.  A cut that would divide a group of equal texts moves to the nearer
+end of the group.  The one exception are groups that would unbalance the
+shards: those larger than both a hundredth of a shard and twice the longest
+text.  As texts are never divided, the longest one can shift a cut by as much
+anyway, so two copies always share a shard, in small tables too.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, byte = row + len(size), int(ends[-1])
 
 
-def _cuts(placed: DataFrame, total: int, shards: int) -> list[int]:
+def _cuts(placed: DataFrame, total: int, longest: int, shards: int) -> list[int]:
     """Byte positions at which shards 1 and up begin."""
     target = total / shards
     wanted = [round(target * k) for k in range(1, shards)]
@@ -46,7 +48,7 @@ def _cuts(placed: DataFrame, total: int, shards: int) -> list[int]:
     groups = placed.where(F.col("text_hash").isin(hashes)).groupBy("text_hash").agg(
         F.min("byte").alias("begin"), F.max(F.col("byte") + F.col("size")).alias("end")).collect()
     for g in groups:
-        if g.end - g.begin <= target / 100 or g.begin == g.end:
+        if g.end - g.begin <= max(target / 100, 2 * longest):
             wanted = [min((g.begin, g.end), key=lambda e: abs(e - c)) if g.begin < c < g.end else c for c in wanted]
     return wanted
 
@@ -70,7 +72,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", tex
     order = staged(ordered.mapInArrow(_running, schema), "shard-order")
 
     # One row per partition comes to the driver.
-    parts = order.groupBy("part").agg(F.sum("size"), F.count("*")).orderBy("part").collect()
+    parts = order.groupBy("part").agg(F.sum("size"), F.count("*"), F.max("size")).orderBy("part").collect()
     starts = [(p[0], byte, row) for p, byte, row in zip(
         parts, accumulate((p[1] for p in parts), initial=0), accumulate((p[2] for p in parts), initial=0))]
     before = docs.sparkSession.createDataFrame(starts, "part int, part_byte long, part_row long")
@@ -78,7 +80,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", tex
         "doc_id", "size", "text_crc32", "text_hash",
         (F.col("part_byte") + F.col("byte_in_part")).alias("byte"), (F.col("part_row") + F.col("row_in_part")).alias("row"))
 
-    cuts = _cuts(placed, sum(p[1] for p in parts), shards)
+    cuts = _cuts(placed, sum(p[1] for p in parts), max((p[3] for p in parts), default=0), shards)
     before_cut = placed.agg(*(F.count_if(F.col("byte") < c) for c in cuts), F.lit(0)).first()[:-1]
     shard = sum((F.when(F.col("byte") >= c, 1).otherwise(0) for c in cuts), F.lit(0))
     first_row = F.element_at(F.lit([0, *before_cut]), F.col("shard") + 1)

@@ -26,6 +26,13 @@ def test_shards_are_balanced_and_keep_copies_together(spark):
     assert all(len(s) == 1 for s in shard_of.values())
 
 
+def test_two_copies_share_a_shard_in_small_tables(spark):
+    texts = [(i, f"text {i // 2} " + "x" * (i // 2 * 7)) for i in range(24)]
+    rows = shard_by_bytes(spark.createDataFrame(texts, "doc_id long, text string"), 8).collect()
+    check(rows, texts, 8)
+    assert len({(r.doc_id // 2, r.shard) for r in rows}) == 12
+
+
 def test_a_text_with_very_many_copies_is_divided(spark):
     texts = [(i, "the same text" if i % 2 else f"another text {i}") for i in range(2000)]
     size = check(shard_by_bytes(spark.createDataFrame(texts, "doc_id long, text string"), 4).collect(), texts, 4)
