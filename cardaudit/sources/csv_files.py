@@ -36,15 +36,18 @@ def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(FILE_COL, *DUMP_FILE_SCHEMA.names)
 
 
-def stream_dump_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dump_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same files as a stream: each new file is picked up once, in arrival order.
 
-    A micro-batch takes all files that wait.  The stream jobs keep the
-    earliest row per key by (src_file, row_idx) inside a batch, so loading
-    several files at once gives the same result as loading them one by one.
+    A micro-batch takes at most ``files_per_batch`` files, or all that wait,
+    so a large backlog can be worked off in steps that can each be repeated.
+    The stream jobs keep the earliest row per key by (src_file, row_idx)
+    inside a batch, so loading several files at once gives the same result as
+    loading them one by one, if they arrive in the order of their names.
     """
+    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
     return (
-        spark.readStream.options(**CSV_OPTIONS)
+        spark.readStream.options(**CSV_OPTIONS, **limit)
         .schema(dump_schema_with_file())
         .csv(folder)
         .select(FILE_COL, *DUMP_FILE_SCHEMA.names)
