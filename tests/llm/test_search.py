@@ -71,3 +71,28 @@ def test_texts_without_common_terms(spark):
     docs = spark.createDataFrame([(i, f"only{i}") for i in range(30)], "doc_id long, text string")
     queries = spark.createDataFrame([(1, "only7 only9")], "query_id long, text string")
     assert [r.doc_id for r in top_documents(docs, queries).orderBy("rank").collect()] == [7, 9]
+
+
+def test_queries_are_copied_by_lane_and_not_by_shard(spark, monkeypatch):
+    monkeypatch.setattr(search, "LANES", 1)
+    docs = spark.createDataFrame([(i, f"word{i % 7} other{i % 5}") for i in range(400)], "doc_id long, text string")
+    weighted, _ = search.weighted_queries(docs, docs.where("doc_id < 3").withColumnRenamed("doc_id", "query_id"))
+    lanes = 2 * spark.sparkContext.defaultParallelism
+    rows = search.dealt(docs, weighted, 5 * lanes)
+    assert rows.where("shard < 0").count() == 3 * lanes
+    assert rows.where("shard >= 0").count() == 400
+
+
+def test_lanes_of_many_shards_equal_scoring_every_document(spark, monkeypatch):
+    monkeypatch.setattr(search, "LANES", 1)
+    monkeypatch.setattr(search, "SHARD_ROWS", 6)
+    rng = random.Random(5)
+    texts = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(rng.randrange(1, 60)))) for i in range(900)]
+    docs, queries = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(texts[::40], "query_id long, text string")
+    got = {}
+    for r in top_documents(docs, queries, k=5).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.score)
+    expected = {q: [-s for s, _ in rows] for q, rows in brute_force(texts, texts[::40], 5).items() if rows}
+    assert got.keys() == expected.keys()
+    for query, scores in got.items():
+        assert scores == pytest.approx(expected[query], rel=1e-5)
