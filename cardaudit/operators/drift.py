@@ -9,7 +9,7 @@ from .conform import FieldRule, file_fields
 
 #: Fields that differ in every row or follow the calendar, so their values say nothing about a changed delivery.
 NOT_COMPARED = ("index", "trans_num", "trans_date_trans_time", "unix_time")
-#: Value ranges of a column over which running totals are spread.
+#: Value ranges of a column over which running totals are spread, a power of two.
 RANGES = 64
 WHOLE = "decimal(38,0)"
 
@@ -35,14 +35,28 @@ def value_counts(batch: DataFrame, stored: DataFrame, fields: list[FieldRule]) -
         F.sum("batch").alias("batch"), F.sum("stored").alias("stored"))
 
 
+def with_range(counts: DataFrame) -> DataFrame:
+    """Adds ``range``, from 0 to ``RANGES - 1``, which grows with ``number`` within each column.
+
+    A range is found by halving, on doubles: rounding keeps their order, and
+    comparing every value with every cut would take most of the report's time.
+    """
+    rows = counts.withColumn("_place", F.col("number").cast("double"))
+    cuts = rows.groupBy("column_name").agg(F.percentile_approx("_place", [k / RANGES for k in range(1, RANGES)], 1_000).alias("_cuts"))
+    rows, step = rows.join(F.broadcast(cuts), "column_name").withColumn("range", F.lit(0)), RANGES // 2
+    while step:
+        rows = rows.withColumn("range", F.col("range") + F.when(F.get("_cuts", F.col("range") + (step - 1)) < F.col("_place"), step).otherwise(0))
+        step //= 2
+    return rows.drop("_cuts", "_place")
+
+
 def largest_gap(counts: DataFrame) -> DataFrame:
     """Per numeric column the largest difference between the two sides' shares of values at or below a value.
 
     Values are cut into ranges.  A range's totals are added up first, so running
     totals are taken inside each range and no task sees a whole column.
     """
-    cuts = counts.groupBy("column_name").agg(F.percentile_approx("number", [k / RANGES for k in range(1, RANGES)], 1_000).alias("cuts"))
-    ranged = counts.join(F.broadcast(cuts), "column_name").withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col("number")))).drop("cuts")
+    ranged = with_range(counts)
     totals = ranged.groupBy("column_name", "range").agg(F.sum("batch").alias("batch"), F.sum("stored").alias("stored"))
     # At most RANGES rows a column.
     earlier = Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

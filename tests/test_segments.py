@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 
 from cardaudit.operators.conform import conform, default_field_spec
-from cardaudit.operators.drift import compared_fields, drift, value_counts
+from cardaudit.operators.drift import RANGES, compared_fields, drift, value_counts, with_range
 from cardaudit.operators.segments import CONDITIONS, condition_counts, fraud_segments
 from cardaudit.schema import STORED_SCHEMA
 
@@ -75,3 +75,15 @@ def test_a_shifted_column_is_reported_and_the_others_are_not(spark):
     assert len(got) == 19 and "trans_num" not in got
     empty = value_counts(conform(changed, spec), before.limit(0), compared_fields(changed, spec))
     assert {r.distance for r in drift(empty).collect()} == {None}
+
+
+def test_ranges_follow_the_values_without_comparing_each_with_every_cut(spark):
+    rng = random.Random(4)
+    numbers = [Decimal(rng.randrange(-10**9, 10**9)) / 10**6 for _ in range(3000)] + [Decimal(10**15 + i) for i in range(50)]
+    counts = spark.createDataFrame([(c, n) for c in ("a", "b") for n in numbers if c == "a" or n > 0], "column_name string, number decimal(28,6)")
+    ranged = with_range(counts)
+    assert "lambda" not in ranged._jdf.queryExecution().optimizedPlan().toString()
+    for column in "ab":
+        found = [r.range for r in ranged.where(f"column_name = '{column}'").orderBy("number").collect()]
+        assert found == sorted(found) and set(found) == set(range(RANGES))
+        assert max(found.count(k) for k in range(RANGES)) < 4 * len(found) / RANGES
