@@ -1,11 +1,13 @@
 """Loads: idempotent appends, safe refresh, conversions and reconciliation."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardaudit.functions import cleaning as C
 from cardaudit.operators.conform import conform, default_field_spec
 from cardaudit.plans import audit_load, reconcile, refresh, sequential
 from cardaudit.schema import STORED_SCHEMA
@@ -35,6 +37,25 @@ def test_conversion_edge_cases(spark):
     assert rows[4].problems == ["is_fraud", "trans_date_trans_time"] and rows[4].state == " ny "
 
 
+def test_conversion_is_generated_in_methods_that_the_jvm_compiles(spark, work_dir):
+    # Methods of over 8,000 bytes stay interpreted, which slows every load.
+    raw_batch(spark, EDGE_ROWS).write.parquet(f"{work_dir}/raw")
+    conform(spark.read.parquet(f"{work_dir}/raw"), SPEC).createOrReplaceTempView("converted")
+    plan = spark.sql("EXPLAIN CODEGEN SELECT * FROM converted").first()[0]
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_trimming_equals_strip_at_both_ends(spark):
+    ends = ["", "!", "~", "\x7f", "\x00", "é", "😀", *C.WHITESPACE]
+    texts = [a + middle + b for a in ends for b in ends for middle in ("", "x", "x y")]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string").select(
+        "t", C.trimmed("t").alias("trimmed"), C.is_missing("t").alias("missing")).collect()
+    for r in rows:
+        expected = None if r.t is None else r.t.strip()
+        assert (r.trimmed, r.missing) == (expected, not expected), repr(r.t)
+
+
 def test_audit_appends_new_keys_once(spark, work_dir):
     table = FactTable(spark, f"{work_dir}/table")
     batch = raw_batch(spark, EDGE_ROWS + [{"trans_num": None}])
